@@ -228,3 +228,22 @@ def enrich_order_lines(joined: DataFrame, changes: DataFrame, users: DataFrame,
     out = out.withColumnRenamed("_t_tm_name", "tm_name")
     out = lookup(out, "category3_id", categories, {"name": "category3_name"})
     return out
+
+
+def refunds(changes: DataFrame) -> DataFrame:
+    """Refunds from ``order_refund_info`` inserts, one per id."""
+    typed = table_changes(changes, "order_refund_info").select(
+        long_("id").alias("refund_id"), long_("order_id").alias("order_id"),
+        long_("sku_id").alias("sku_id"), money("refund_amount").alias("refund_amount"),
+        local_time("create_time").alias("refund_time"), "seq", "captured_at")
+    return first_per_id(typed, "refund_id")
+
+
+def paid_order_ids(payments_df: DataFrame, orders_df: DataFrame,
+                   window_ms: int = PAYMENT_WINDOW_MS) -> DataFrame:
+    """Orders with a payment from order time to ``window_ms`` later."""
+    return (payments_df.select("order_id", "payment_create_time")
+            .join(orders_df.select("order_id", "create_time"), "order_id")
+            .where((_ms("payment_create_time") >= _ms("create_time"))
+                   & (_ms("payment_create_time") <= _ms("create_time") + F.lit(window_ms)))
+            .select("order_id").distinct())
