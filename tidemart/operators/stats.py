@@ -49,27 +49,38 @@ def keyword_window_stats(tokens: DataFrame, width: str = "10 seconds") -> DataFr
 
 
 VISITOR_KEYS = ["vc", "ch", "ar", "is_new"]
+VISITOR_MEASURES = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
 
 
-def visitor_window_stats(pages: DataFrame, unique_visits: DataFrame, bounce_rows: DataFrame,
-                         width: str = "10 seconds") -> DataFrame:
-    """Per window and (vc, ch, ar, is_new): uv, pv, sessions, bounces, duration.
+def visitor_totals(pages: DataFrame, unique_visits: DataFrame, bounce_rows: DataFrame,
+                   keys: list[Column], names: list[str]) -> DataFrame:
+    """Visitor measures per group: ``uv_ct`` (first visits of the day),
+    ``pv_ct`` (page records), ``sv_ct`` (entries), ``uj_ct`` (bounces),
+    ``dur_sum`` (page duration, null as 0) and ``ts`` (latest page, epoch ms).
 
-    Three measure streams - page records, first visits of the day and bounces -
-    are aggregated separately (each collapses map-side), unioned, and summed.
-    Every group has at least one page record, which also gives ``ts``.
+    The three measure streams - pages, first visits and bounces - are
+    aggregated separately, so each collapses map-side, then unioned and
+    summed.  ``keys`` are aliased columns computed the same way on each
+    stream; ``names`` are their aliases.
     """
-    keys = [tumbling(F.col("ts"), width).alias("w"), *VISITOR_KEYS]
+    zero = F.lit(0).cast("bigint")
     pv = pages.groupBy(*keys).agg(
-        F.lit(0).cast("bigint").alias("uv_ct"), F.count(F.lit(1)).alias("pv_ct"),
-        F.sum(F.col("is_entry").cast("bigint")).alias("sv_ct"), F.lit(0).cast("bigint").alias("uj_ct"),
-        F.sum(F.coalesce(F.col("during_time"), F.lit(0))).cast("bigint").alias("dur_sum"),
+        F.count(F.lit(1)).alias("pv_ct"),
+        F.sum(F.col("is_entry").cast("bigint")).alias("sv_ct"),
+        F.sum(F.coalesce(F.col("during_time"), zero)).cast("bigint").alias("dur_sum"),
         F.max("ts_ms").alias("ts"))
     uv = unique_visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("uv_ct"))
     uj = bounce_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("uj_ct"))
     allm = pv.unionByName(uv, allowMissingColumns=True).unionByName(uj, allowMissingColumns=True)
-    g = allm.groupBy("w", *VISITOR_KEYS).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]],
+    return allm.groupBy(*names).agg(
+        *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in VISITOR_MEASURES],
         F.max("ts").alias("ts"))
+
+
+def visitor_window_stats(pages: DataFrame, unique_visits: DataFrame, bounce_rows: DataFrame,
+                         width: str = "10 seconds") -> DataFrame:
+    """Per window and (vc, ch, ar, is_new): uv, pv, sessions, bounces, duration
+    and the latest page time.  Every group has a page record."""
+    keys = [tumbling(F.col("ts"), width).alias("w")] + [F.col(k) for k in VISITOR_KEYS]
+    g = visitor_totals(pages, unique_visits, bounce_rows, keys, ["w", *VISITOR_KEYS])
     return window_bounds(g)
