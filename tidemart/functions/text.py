@@ -15,12 +15,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # One Han character, or a run of letters and decimal digits that are not Han.
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc_lower(phrases: pd.Series) -> pd.Series:
     """NFKC-normalise, then lower-case, a batch of phrases (nulls stay null)."""
     return phrases.str.normalize("NFKC").str.lower()

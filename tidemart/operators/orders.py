@@ -188,10 +188,17 @@ def lookup(facts: DataFrame, key: str, dim: DataFrame, mapping: dict[str, str],
     return facts.join(d, F.col(key) == F.col(f"_{key}_id"), "left").drop(f"_{key}_id")
 
 
-USER_FIELDS = {"gender": text("gender"), "birthday": date_("birthday")}
-SKU_FIELDS = {"sku_name": text("sku_name"), "spu_id": long_("spu_id"), "tm_id": long_("tm_id"),
-              "category3_id": long_("category3_id"), "price": money("price")}
-TRADEMARK_FIELDS = {"tm_name": text("tm_name")}
+def user_fields() -> dict[str, Column]:
+    return {"gender": text("gender"), "birthday": date_("birthday")}
+
+
+def sku_fields() -> dict[str, Column]:
+    return {"sku_name": text("sku_name"), "spu_id": long_("spu_id"), "tm_id": long_("tm_id"),
+            "category3_id": long_("category3_id"), "price": money("price")}
+
+
+def trademark_fields() -> dict[str, Column]:
+    return {"tm_name": text("tm_name")}
 
 
 def enrich_order_lines(joined: DataFrame, changes: DataFrame, users: DataFrame,
@@ -206,7 +213,7 @@ def enrich_order_lines(joined: DataFrame, changes: DataFrame, users: DataFrame,
     broadcast after a size check.
     """
     out = as_of_lookup(joined, "user_id", "captured_at",
-                       dim_versions(changes, "user_info", USER_FIELDS),
+                       dim_versions(changes, "user_info", user_fields()),
                        users.select("id", "gender", "birthday"),
                        ["gender", "birthday"], "_u_", broadcast_snapshot=False)
     out = out.withColumn("user_age", F.expr("datediff(create_date, _u_birthday) div 365").cast("int")) \
@@ -215,7 +222,7 @@ def enrich_order_lines(joined: DataFrame, changes: DataFrame, users: DataFrame,
         "name": "province_name", "area_code": "province_area_code",
         "iso_code": "province_iso_code", "iso_3166_2": "province_3166_2_code"})
     out = as_of_lookup(out, "sku_id", "captured_at",
-                       dim_versions(changes, "sku_info", SKU_FIELDS),
+                       dim_versions(changes, "sku_info", sku_fields()),
                        skus.select("id", "sku_name", "spu_id", "tm_id", "category3_id", "price"),
                        ["sku_name", "spu_id", "tm_id", "category3_id"], "_k_")
     out = (out.withColumn("sku_name", F.coalesce(F.col("_k_sku_name"), F.col("sku_name")))
@@ -223,7 +230,7 @@ def enrich_order_lines(joined: DataFrame, changes: DataFrame, users: DataFrame,
            .withColumnRenamed("_k_category3_id", "category3_id").drop("_k_sku_name"))
     out = lookup(out, "spu_id", spus, {"spu_name": "spu_name"})
     out = as_of_lookup(out, "tm_id", "captured_at",
-                       dim_versions(changes, "base_trademark", TRADEMARK_FIELDS),
+                       dim_versions(changes, "base_trademark", trademark_fields()),
                        trademarks.select("id", "tm_name"), ["tm_name"], "_t_")
     out = out.withColumnRenamed("_t_tm_name", "tm_name")
     out = lookup(out, "category3_id", categories, {"name": "category3_name"})

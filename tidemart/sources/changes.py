@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMPTY_IMAGE = F.create_map().cast("map<string,string>")
 
 
 def _image(name: str, is_obj: Column) -> Column:
     got = F.expr(f"try_variant_get(v, '$.{name}', 'map<string,string>')")
-    return F.when(is_obj, F.coalesce(got, EMPTY_IMAGE))
+    return F.when(is_obj, F.coalesce(got, F.create_map().cast("map<string,string>")))
 
 
 def normalize_changes(raw: DataFrame, source: str | None = None) -> DataFrame:
