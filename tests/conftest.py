@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -7,14 +8,15 @@ from tidemart.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tidemart-tests", "local[4]", {
+    conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-    })
-    session.sparkContext.setLogLevel("ERROR")
+    }
     # Tests run on one machine; a deployment names a shared folder instead.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemart-ckpt-"))
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="tidemart-ckpt-")
+    session = build_session("tidemart-tests", "local[4]", conf)
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.functions.lineage import materialize
 from tidemart.functions.time import local_date
 from tidemart.operators import clickstream as C
 from tidemart.plans.common import log_lines
@@ -15,16 +16,24 @@ UV_FIELDS = ["page_id", "uid", "ar", "ch", "vc", "is_new", "ts", "is_entry", "du
 
 
 class ClickFlow:
-    """Parsed log lines of one log topic and the per-device derivations."""
+    """Parsed log lines of one log topic and the per-device derivations.
+
+    ``records`` - the valid records with the repaired new-visitor flag - are
+    materialised once, because visit, bounce and summary jobs read them in
+    several branches.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.lines = log_lines(spark, base_dir)
         self.parsed = parse_log_lines(self.lines)
         self.valid = self.parsed.where(F.col("valid"))
+        self._records: DataFrame | None = None
 
     @property
     def repaired(self) -> DataFrame:
-        return C.repair_new_flag(self.valid)
+        if self._records is None:
+            self._records = materialize(C.repair_new_flag(self.valid.drop("line")), "log_records")
+        return self._records
 
     @property
     def pages(self) -> DataFrame:
@@ -131,5 +140,6 @@ def daily_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bounce_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry pages not followed by another page of the visit within 10 s."""
-    b = C.bounces(C.page_rows(ClickFlow(spark, base_dir).valid))
+    pages = materialize(C.page_rows(ClickFlow(spark, base_dir).valid).drop("line", "displays"), "pages")
+    b = C.bounces(pages)
     return b.select("seq", "mid", "ts", "dt", "page_id", "ar", "ch", "vc")

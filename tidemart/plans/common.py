@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemart.functions.lineage import materialize
 from tidemart.operators import orders as O
 from tidemart.sources.changes import normalize_changes
-from tidemart.sources.tables import CHANGE_TOPIC, LOG_TOPIC, RULE_TOPIC, read_table
+from tidemart.sources.tables import CHANGE_TOPIC, LOG_TOPIC, RULE_TOPIC, read_table, read_topic
 
 
 def changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize_changes(read_table(spark, base_dir, CHANGE_TOPIC))
+    return normalize_changes(read_topic(spark, base_dir, CHANGE_TOPIC))
 
 
 def rule_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def rule_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, LOG_TOPIC)
+    return read_topic(spark, base_dir, LOG_TOPIC)
 
 
 class OrderFlow:
@@ -26,7 +27,10 @@ class OrderFlow:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark, self.base_dir = spark, base_dir
-        self.changes = changes(spark, base_dir)
+        # Orders, lines, payments and dimension versions all come from the
+        # one change log: parse it once, filed by source table so each
+        # branch reads only its table's files.
+        self.changes = materialize(changes(spark, base_dir), "changes", ["table_name"])
         self.orders = O.orders(self.changes)
         self.lines = O.order_lines(self.changes)
         self.payments = O.payments(self.changes)
