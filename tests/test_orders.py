@@ -100,3 +100,16 @@ def test_top_n_ties_and_positive_only(spark):
     g = spark.createDataFrame([(1, None, 5), (1, 2, 5), (1, 1, 5), (1, 3, 0)], "dt int, k bigint, amt int")
     rows = R.top_n(g, "amt", "k", 10).orderBy("rank").collect()
     assert [(r.k, r.rank) for r in rows] == [(1, 1), (2, 2), (None, 3)]
+
+
+def test_top_n_two_step_equals_plain_ranking(spark):
+    import random
+    rng = random.Random(5)
+    data = [(d, k, rng.randrange(0, 50)) for d in range(3) for k in range(400)]
+    g = spark.createDataFrame(data, "dt int, k bigint, amt int")
+    got = [(r.dt, r.rank, r.k) for r in R.top_n(g, "amt", "k", 20, buckets=7).collect()]
+    want = []
+    for d in range(3):
+        rows = sorted([x for x in data if x[0] == d and x[2] > 0], key=lambda x: (-x[2], x[1]))[:20]
+        want += [(d, i + 1, x[1]) for i, x in enumerate(rows)]
+    assert sorted(got) == sorted(want)

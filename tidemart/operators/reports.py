@@ -17,13 +17,27 @@ def fill_days(daily: DataFrame, value_cols: dict[str, Column]) -> DataFrame:
     return out.select("dt", *[F.coalesce(F.col(c), fill).alias(c) for c, fill in value_cols.items()])
 
 
-def top_n(grouped: DataFrame, amount: str, key: str, n: int, by: str = "dt") -> DataFrame:
+TOP_BUCKETS = 64
+
+
+def top_n(grouped: DataFrame, amount: str, key: str, n: int, by: str = "dt",
+          buckets: int = TOP_BUCKETS) -> DataFrame:
     """Rank groups with ``amount > 0`` per ``by``: amount descending, then key
-    ascending with nulls last; keep ranks 1..n.  Runs on the aggregated
-    groups, one small partition per day."""
-    w = Window.partitionBy(by).orderBy(F.col(amount).desc(), F.col(key).asc_nulls_last())
-    return (grouped.where(F.col(amount) > 0)
-            .withColumn("rank", F.row_number().over(w).cast("int"))
+    ascending with nulls last; keep ranks 1..n.
+
+    Exact top-k in two steps, so a day with very many groups (keywords, say)
+    is never sorted in one task: groups are hashed into buckets and each
+    bucket keeps its own top n; the day's top n is among those candidates
+    (at most n per bucket), which are ranked again.
+    """
+    order = [F.col(amount).desc(), F.col(key).asc_nulls_last()]
+    pos = grouped.where(F.col(amount) > 0)
+    local = Window.partitionBy(by, "_bucket").orderBy(*order)
+    candidates = (pos.withColumn("_bucket", F.pmod(F.hash(F.col(key)), F.lit(buckets)))
+                  .withColumn("_r", F.row_number().over(local))
+                  .where(F.col("_r") <= n).drop("_bucket", "_r"))
+    w = Window.partitionBy(by).orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n))
 
 
