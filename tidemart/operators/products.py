@@ -42,12 +42,16 @@ def engagement_streams(pages: DataFrame, changes: DataFrame, arrival: bool = Fal
     capture) instead of when they happened.
     """
     page_t = F.col("received_at") if arrival else F.col("ts")
-    disp = (C.display_rows(pages).where(F.col("d.item_type") == "sku_id")
-            .select(page_t.alias("t"), F.col("d.item").try_cast("bigint").alias("sku_id"))
-            .where(F.col("sku_id").isNotNull()))
-    clicks = (pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"))
-              .select(page_t.alias("t"), F.col("item").try_cast("bigint").alias("sku_id"))
-              .where(F.col("sku_id").isNotNull()))
+    # One pass over the pages: each page yields its click (a product detail
+    # page of one SKU) and its SKU impressions as one array of events.
+    click = F.when((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"),
+                   F.array(F.struct(F.col("item").alias("item"), F.lit(True).alias("click"))))
+    shown = F.transform(F.filter(F.coalesce(F.col("displays"), F.array()), lambda d: d["item_type"] == "sku_id"),
+                        lambda d: F.struct(d["item"].alias("item"), F.lit(False).alias("click")))
+    events = F.concat(F.coalesce(click, F.array().cast("array<struct<item:string,click:boolean>>")), shown)
+    page_events = (pages.select(page_t.alias("t"), F.explode(events).alias("e"))
+                   .select("t", F.col("e.item").try_cast("bigint").alias("sku_id"), F.col("e.click").alias("click"))
+                   .where(F.col("sku_id").isNotNull()))
 
     def fact_t() -> Column:
         return F.col("captured_at") if arrival else F.col("event_time")
@@ -58,8 +62,8 @@ def engagement_streams(pages: DataFrame, changes: DataFrame, arrival: bool = Fal
         .select(fact_t().alias("t"), "sku_id", "appraise")
     one = F.count(F.lit(1))
     return [
-        (disp, [one.alias("display_ct")]),
-        (clicks, [one.alias("click_ct")]),
+        (page_events, [F.sum((~F.col("click")).cast("bigint")).alias("display_ct"),
+                       F.sum(F.col("click").cast("bigint")).alias("click_ct")]),
         (favors, [one.alias("favor_ct")]),
         (carts, [one.alias("cart_ct")]),
         (comments, [one.alias("comment_ct"),
