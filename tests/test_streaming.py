@@ -138,3 +138,46 @@ def test_keyword_windows_stream_equals_batch(spark, tmp_path, parts):
     want = S.keyword_window_stats(Q.keyword_tokens(Q.search_phrases(pages)))
     cols = ["stt", "keyword", "ct", "ts"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def change_row(seq, table, data):
+    import datetime as dt
+    return (seq, dt.datetime(2030, 1, 1), json.dumps({"database": "shop", "tableName": table, "data": data,
+                                                      "before": {}, "type": "insert"}))
+
+
+def write_changes(rows_, path):
+    import pyarrow as pa
+    t = pa.table({"seq": [r[0] for r in rows_], "captured_at": [r[1] for r in rows_],
+                  "value": [r[2] for r in rows_]},
+                 schema=pa.schema([("seq", pa.int64()), ("captured_at", pa.timestamp("us", tz="UTC")),
+                                   ("value", pa.string())]))
+    pq.write_table(t, path)
+
+
+def test_order_join_and_province_windows_stream_equal_batch(spark, tmp_path):
+    from tidemart.plans import sales
+    from tidemart.streaming import orders as SO
+    base = data_dir("sf0.001")
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    cut(f"{base}/db_change_log.parquet", topic, 3)
+    # Made-up far-future order and line: they move the watermark past every window.
+    flush = [change_row(10**9, "order_info", {"id": 1, "province_id": -1, "create_time": "2030-01-01 00:00:00"}),
+             change_row(10**9 + 1, "order_detail", {"id": 1, "order_id": 1, "split_total_amount": 1,
+                                                    "create_time": "2030-01-01 00:00:00"})]
+    stream = SRC.file_topic(spark, topic, SRC.CHANGE_TOPIC_SCHEMA, 1)
+    # A delay wider than the capture lag of the data, so no row is late.
+    q = SO.start_province_stats(stream, f"{base}/dim_base_province.parquet", out, ckpt, delay="3 days")
+    q.processAllAvailable()
+    write_changes(flush, f"{topic}/part-900.parquet")
+    q.processAllAvailable()
+    # One more trigger lets the advanced watermark close the last windows.
+    write_changes([change_row(10**9 + 2, "order_info", {"id": 2, "province_id": -1,
+                                                        "create_time": "2030-01-05 00:00:01"})],
+                  f"{topic}/part-901.parquet")
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(out).where("province_id <> -1")
+    want = sales.province_stats(spark, base)
+    cols = ["stt", "province_id", "province_name", "order_amount", "order_count", "ts"]
+    assert rows(got, cols) == rows(want, cols)

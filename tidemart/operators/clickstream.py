@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.time import local_date
 
 BOUNCE_TIMEOUT_MS = 10_000
 # Width of the time slices a device's pages are ordered in.  Slicing bounds
@@ -152,6 +151,3 @@ def late_records(valid: DataFrame, allowance_ms: int = BOUNCE_TIMEOUT_MS,
             .where(F.col("lag_ms") > F.lit(allowance_ms))
             .drop("_chunk", "_run_max", "_prior_max"))
 
-
-def with_local_day(df: DataFrame, ts: str = "ts") -> DataFrame:
-    return df.withColumn("dt", local_date(F.col(ts)))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.images import local_time, long_, text
-from tidemart.operators import clickstream as C
 from tidemart.operators import orders as O
 from tidemart.operators.stats import SUM_TYPE, distinct_count
 

@@ -73,7 +73,6 @@ def log_split(spark: SparkSession, base_dir: str) -> DataFrame:
     row per impression of a page, all with the repaired new-visitor flag."""
     flow = ClickFlow(spark, base_dir)
     rec = flow.repaired
-    base = ["seq", "mid", "ts", "is_new", "page_id"]
     recs = rec.select(F.col("kind"), "seq", F.lit(0).alias("pos"), "mid", "ts", "is_new",
                       "page_id", "item", "item_type", F.lit(None).cast("string").alias("line"))
     disp = C.display_rows(C.page_rows(rec)).select(
@@ -84,7 +83,6 @@ def log_split(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("dirty").alias("kind"), "seq", F.lit(0).alias("pos"),
         *[F.lit(None).alias(c) for c in ["mid", "ts", "is_new", "page_id", "item", "item_type"]],
         "line")
-    del base
     out = recs.unionByName(disp).unionByName(dirty)
     return out.withColumn("pos", F.col("pos").cast("int"))
 
