@@ -6,6 +6,7 @@ import json
 import os
 import shutil
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -181,3 +182,41 @@ def test_order_join_and_province_windows_stream_equal_batch(spark, tmp_path):
     want = sales.province_stats(spark, base)
     cols = ["stt", "province_id", "province_name", "order_amount", "order_count", "ts"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_unique_visits_and_bounces_streams_equal_batch(spark, tmp_path):
+    from tidemart.streaming import visits as V
+    src = f"{data_dir('sf0.001')}/app_log_lines.parquet"
+    valid = parse_log_lines(spark.read.parquet(src)).where("valid")
+    pages = C.page_rows(C.repair_new_flag(valid)).drop("displays", "line")
+    # Pages arrive ordered by time, a few files per trigger, then a made-up
+    # far-future page of another device closes every day and timeout.
+    topic = str(tmp_path / "pages")
+    ordered = pages.orderBy("ts_ms", "seq").toPandas()
+    step = -(-len(ordered) // 3)
+    schema = pages.schema
+    for i in range(3):
+        part = ordered.iloc[i * step:(i + 1) * step]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{topic}/p{i}")
+    far = ordered.iloc[:1].copy()
+    far_ms = int(ordered["ts_ms"].max()) + 10 * 86_400_000
+    far["mid"], far["seq"], far["ts_ms"] = "zz-flush", 10**12, far_ms
+    far["ts"] = pd.Timestamp(far_ms, unit="ms")
+    far["dt"] = (pd.Timestamp(far_ms, unit="ms") + pd.Timedelta(hours=8)).date()
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{topic}/*")
+    uv_q = V.unique_visit_stream(stream, "1 day").writeStream.format("memory").queryName("uv_out") \
+        .outputMode("append").option("checkpointLocation", str(tmp_path / "c1")).start()
+    b_q = V.bounce_stream(stream, "1 day").writeStream.format("memory").queryName("b_out") \
+        .outputMode("append").option("checkpointLocation", str(tmp_path / "c2")).start()
+    for q in (uv_q, b_q):
+        q.processAllAvailable()
+    spark.createDataFrame(far, schema).coalesce(1).write.parquet(f"{topic}/p9")
+    for q in (uv_q, b_q):
+        q.processAllAvailable()
+        q.stop()
+    uv = spark.table("uv_out").where("mid <> 'zz-flush'")
+    want_uv = C.daily_unique_visits(pages, ["page_id", "is_new"])
+    assert rows(uv, ["mid", "dt", "seq", "is_new"]) == rows(want_uv, ["mid", "dt", "seq", "is_new"])
+    b = spark.table("b_out").where("mid <> 'zz-flush'")
+    assert rows(b, ["seq", "mid"]) == rows(C.bounces(pages), ["seq", "mid"])
+

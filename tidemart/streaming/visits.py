@@ -1,0 +1,120 @@
+"""Streaming visit jobs: daily unique visits and bounces.
+
+Both keep per-device state and decide only once the event-time watermark
+guarantees that no earlier record can still arrive (rows behind the
+watermark are dropped by Spark before they reach the state):
+
+* a device-day's first entry is final once the watermark passes the end of
+  that local day;
+* an entry's bounce decision is final once the watermark passes its time plus
+  the timeout: every page that could be its successor within the timeout has
+  arrived by then.
+
+The state functions are Arrow-batched pandas code over one device's rows of
+one micro-batch.  Input is the page output of the log split (repaired
+new-visitor flag, ``ts_ms``, ``dt``), read as a stream.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidemart.functions.time import DAY_MS, offset_ms
+from tidemart.operators.clickstream import BOUNCE_TIMEOUT_MS
+
+PAGE_DELAY = "10 minutes"
+VISIT_FIELDS = ["seq", "ts_ms", "page_id", "uid", "ar", "ch", "vc", "is_new"]
+VISIT_SCHEMA = ("mid string, dt date, seq bigint, ts_ms bigint, page_id string, uid string, ar string, "
+                "ch string, vc string, is_new string")
+BOUNCE_FIELDS = ["seq", "ts_ms", "is_entry", "dt", "page_id", "ar", "ch", "vc", "is_new"]
+BOUNCE_SCHEMA = ("mid string, seq bigint, ts_ms bigint, dt date, page_id string, ar string, ch string, "
+                 "vc string, is_new string")
+
+
+def _day_end_ms(dt) -> int:
+    day = (pd.Timestamp(dt) - pd.Timestamp("1970-01-01")).days
+    return (day + 1) * DAY_MS - offset_ms()
+
+
+def _first_visit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    mid, dt = key
+    if state.hasTimedOut:
+        best = json.loads(state.get[0])
+        state.remove()
+        yield pd.DataFrame([{"mid": mid, "dt": dt, **best}])
+        return
+    best = json.loads(state.get[0]) if state.exists else None
+    for pdf in batches:
+        for rec in pdf[VISIT_FIELDS].to_dict("records"):
+            rec = {k: (None if pd.isna(v) else (int(v) if k in ("seq", "ts_ms") else v)) for k, v in rec.items()}
+            if best is None or (rec["ts_ms"], rec["seq"]) < (best["ts_ms"], best["seq"]):
+                best = rec
+    state.update((json.dumps(best),))
+    state.setTimeoutTimestamp(_day_end_ms(dt))
+    return
+    yield
+
+
+def unique_visit_stream(pages: DataFrame, delay: str = PAGE_DELAY) -> DataFrame:
+    """Each device's first entry of each local day, emitted when the day is
+    closed by the watermark."""
+    entries = pages.where(F.col("is_entry")).withWatermark("ts", delay)
+    out = entries.groupBy("mid", "dt").applyInPandasWithState(
+        _first_visit, VISIT_SCHEMA, "best string", "append", GroupStateTimeout.EventTimeTimeout)
+    return out.withColumn("ts", F.timestamp_millis("ts_ms"))
+
+
+def _decide(mid: str, pages: list[dict], watermark: int, timeout_ms: int) -> tuple[list[dict], list[dict]]:
+    pages.sort(key=lambda p: (p["ts_ms"], p["seq"]))
+    bounces, keep_from = [], None
+    for i, p in enumerate(pages):
+        if not p["is_entry"] or p.get("decided"):
+            continue
+        if p["ts_ms"] + timeout_ms <= watermark:
+            nxt = pages[i + 1] if i + 1 < len(pages) else None
+            if nxt is None or nxt["is_entry"] or nxt["ts_ms"] - p["ts_ms"] >= timeout_ms:
+                bounces.append({"mid": mid, **{k: p[k] for k in BOUNCE_FIELDS if k != "is_entry"}})
+            p["decided"] = True
+        elif keep_from is None:
+            keep_from = i
+    # Pages before the earliest undecided entry can no longer be anyone's successor.
+    rest = [] if keep_from is None else pages[keep_from:]
+    return bounces, rest
+
+
+def _bounces(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+             timeout_ms: int = BOUNCE_TIMEOUT_MS) -> Iterator[pd.DataFrame]:
+    (mid,) = key
+    pages = json.loads(state.get[0]) if state.exists else []
+    for pdf in batches:
+        for rec in pdf[BOUNCE_FIELDS].to_dict("records"):
+            rec = {k: (None if (not isinstance(v, (list, dict)) and pd.isna(v)) else v) for k, v in rec.items()}
+            rec["seq"], rec["ts_ms"], rec["is_entry"] = int(rec["seq"]), int(rec["ts_ms"]), bool(rec["is_entry"])
+            rec["dt"] = str(rec["dt"])
+            pages.append(rec)
+    bounces, rest = _decide(mid, pages, state.getCurrentWatermarkMs(), timeout_ms)
+    pending = [p["ts_ms"] for p in rest if p["is_entry"]]
+    if rest:
+        state.update((json.dumps(rest),))
+        if pending:
+            state.setTimeoutTimestamp(min(pending) + timeout_ms)
+    elif state.exists:
+        state.remove()
+    if bounces:
+        out = pd.DataFrame(bounces)
+        out["dt"] = pd.to_datetime(out["dt"]).dt.date
+        yield out
+
+
+def bounce_stream(pages: DataFrame, delay: str = PAGE_DELAY) -> DataFrame:
+    """Bouncing entry pages, each emitted once its decision is final."""
+    p = pages.withWatermark("ts", delay).withColumn("dt", F.col("dt").cast("string"))
+    out = p.groupBy("mid").applyInPandasWithState(
+        _bounces, BOUNCE_SCHEMA, "pages string", "append", GroupStateTimeout.EventTimeTimeout)
+    return out.withColumn("ts", F.timestamp_millis("ts_ms"))
