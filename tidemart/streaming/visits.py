@@ -4,8 +4,8 @@ Both keep per-device state and decide only once the event-time watermark
 guarantees that no earlier record can still arrive (rows behind the
 watermark are dropped by Spark before they reach the state):
 
-* a device-day's first entry is final once the watermark passes the end of
-  that local day;
+* a device-day's first entry is final once the watermark passes its time
+  (nothing earlier can still arrive); later entries of that day are ignored;
 * an entry's bounce decision is final once the watermark passes its time plus
   the timeout: every page that could be its successor within the timeout has
   arrived by then.
@@ -43,30 +43,44 @@ def _day_end_ms(dt) -> int:
 
 
 def _first_visit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State: the best entry so far and whether it was emitted.  The best
+    entry is final once the watermark passes its time (no earlier entry can
+    still arrive); the emitted mark then suppresses later entries until the
+    watermark closes the day and the state is dropped."""
     mid, dt = key
-    if state.hasTimedOut:
-        best = json.loads(state.get[0])
+    if state.exists:
+        best, emitted = json.loads(state.get[0]), state.get[1]
+    else:
+        best, emitted = None, False
+    if state.hasTimedOut and emitted:
         state.remove()
-        yield pd.DataFrame([{"mid": mid, "dt": dt, **best}])
         return
-    best = json.loads(state.get[0]) if state.exists else None
     for pdf in batches:
+        if emitted:
+            continue
         for rec in pdf[VISIT_FIELDS].to_dict("records"):
             rec = {k: (None if pd.isna(v) else (int(v) if k in ("seq", "ts_ms") else v)) for k, v in rec.items()}
             if best is None or (rec["ts_ms"], rec["seq"]) < (best["ts_ms"], best["seq"]):
                 best = rec
-    state.update((json.dumps(best),))
-    state.setTimeoutTimestamp(_day_end_ms(dt))
-    return
-    yield
+    out = None
+    if not emitted and best is not None and best["ts_ms"] < state.getCurrentWatermarkMs():
+        out, emitted = pd.DataFrame([{"mid": mid, "dt": dt, **best}]), True
+    if emitted and _day_end_ms(dt) <= state.getCurrentWatermarkMs():
+        state.remove()  # the day is already closed: nothing of it can still arrive
+    else:
+        state.update((json.dumps(best), emitted))
+        state.setTimeoutTimestamp(_day_end_ms(dt) if emitted else best["ts_ms"] + 1)
+    if out is not None:
+        yield out
 
 
 def unique_visit_stream(pages: DataFrame, delay: str = PAGE_DELAY) -> DataFrame:
-    """Each device's first entry of each local day, emitted when the day is
-    closed by the watermark."""
+    """Each device's first entry of each local day, emitted as soon as the
+    watermark passes it."""
     entries = pages.where(F.col("is_entry")).withWatermark("ts", delay)
     out = entries.groupBy("mid", "dt").applyInPandasWithState(
-        _first_visit, VISIT_SCHEMA, "best string", "append", GroupStateTimeout.EventTimeTimeout)
+        _first_visit, VISIT_SCHEMA, "best string, emitted boolean", "append",
+        GroupStateTimeout.EventTimeTimeout)
     return out.withColumn("ts", F.timestamp_millis("ts_ms"))
 
 
