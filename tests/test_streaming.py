@@ -33,7 +33,7 @@ def cut(src, dest, parts):
 
 
 def rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_log_split_stream_equals_batch_across_restart(spark, tmp_path):
@@ -220,3 +220,45 @@ def test_unique_visits_and_bounces_streams_equal_batch(spark, tmp_path):
     b = spark.table("b_out").where("mid <> 'zz-flush'")
     assert rows(b, ["seq", "mid"]) == rows(C.bounces(pages), ["seq", "mid"])
 
+
+
+def test_visitor_stats_stream_chain_equals_batch(spark, tmp_path):
+    from tidemart.operators import stats as ST
+    from tidemart.streaming import visits as V
+    src = f"{data_dir('sf0.001')}/app_log_lines.parquet"
+    valid = parse_log_lines(spark.read.parquet(src)).where("valid")
+    pages = C.page_rows(C.repair_new_flag(valid)).drop("displays", "line")
+    ordered = pages.orderBy("ts_ms", "seq").toPandas()
+    schema = pages.schema
+    ptopic, vpath, bpath = str(tmp_path / "pages"), str(tmp_path / "visits"), str(tmp_path / "bounces")
+    spark.createDataFrame(ordered, schema).coalesce(1).write.parquet(f"{ptopic}/p0")
+    far_ms = int(ordered["ts_ms"].max()) + 10 * 86_400_000
+
+    def flush(i, ms):
+        # Made-up far-future entry page of another device; it moves every
+        # watermark along the chain past the real data.
+        row = ordered.iloc[:1].copy()
+        row["mid"], row["seq"], row["ts_ms"], row["is_entry"] = "zz-flush", 10**12 + i, ms, True
+        row["ts"] = pd.Timestamp(ms, unit="ms")
+        row["dt"] = (pd.Timestamp(ms, unit="ms") + pd.Timedelta(hours=8)).date()
+        spark.createDataFrame(row, schema).coalesce(1).write.parquet(f"{ptopic}/p{i}")
+
+    flush(1, far_ms)
+    flush(2, far_ms + 2 * 86_400_000)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{ptopic}/*")
+    for df, path in ((V.unique_visit_stream(stream, "1 day"), vpath), (V.bounce_stream(stream, "1 day"), bpath)):
+        q = (df.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", path + "_ckpt").outputMode("append").start())
+        q.processAllAvailable()
+        q.stop()
+    out = str(tmp_path / "visitor")
+    q = V.start_visitor_stats(spark, ptopic + "/*", vpath, bpath, out, str(tmp_path / "vckpt"), "1 day")
+    q.processAllAvailable()
+    flush(3, far_ms + 2 * 86_400_000 + 1000)  # one more trigger closes the last windows
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(out).where("ts < %d" % far_ms)
+    want = ST.visitor_window_stats(pages, C.daily_unique_visits(pages, ["ts", "vc", "ch", "ar", "is_new"]),
+                                   C.bounces(pages))
+    cols = ["stt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum", "ts"]
+    assert rows(got, cols) == rows(want, cols)

@@ -132,3 +132,24 @@ def bounce_stream(pages: DataFrame, delay: str = PAGE_DELAY) -> DataFrame:
     out = p.groupBy("mid").applyInPandasWithState(
         _bounces, BOUNCE_SCHEMA, "pages string", "append", GroupStateTimeout.EventTimeTimeout)
     return out.withColumn("ts", F.timestamp_millis("ts_ms"))
+
+
+def start_visitor_stats(spark, pages_path: str, visits_path: str, bounces_path: str, out: str,
+                        checkpoint: str, delay: str = PAGE_DELAY, width: str = "10 seconds"):
+    """Visitor summary over three streams - page records, first visits and
+    bounces, each the output folder of its own query - unioned and windowed.
+
+    First visits and bounces are decided after their pages, so the watermark
+    (the slowest input's, Spark's default policy) holds windows open until
+    all three have caught up; each window is then appended once to its day.
+    """
+    from tidemart.operators import stats as S
+    pages = spark.readStream.schema(spark.read.parquet(pages_path).schema).parquet(pages_path)
+    visits = spark.readStream.schema(spark.read.parquet(visits_path).schema).parquet(visits_path)
+    bounces = spark.readStream.schema(spark.read.parquet(bounces_path).schema).parquet(bounces_path)
+    rows = S.visitor_measure_rows(pages.withWatermark("ts", delay), visits.withWatermark("ts", delay),
+                                  bounces.withWatermark("ts", delay))
+    stats = S.visitor_window_stream(rows, width).select(
+        "stt", "edt", "dt", *S.VISITOR_KEYS, *S.VISITOR_MEASURES, "ts")
+    return (stats.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+            .partitionBy("dt").outputMode("append").start())
