@@ -23,7 +23,7 @@ PHRASES = ["PRO  Case", "pro case", "ｐｒｏ case", "无线耳机 pro2", "  ",
            "Ｘ１０ 手机壳!!", "ÉCOLE café", "x" * 5000 + " 水杯", "12,34;56", "ǅungla ﬁsh"]
 
 
-def test_tokens_match_python_reference(spark):
+def test_tokens_match_plain_python_tokenizer(spark):
     df = spark.createDataFrame([(p,) for p in PHRASES], "phrase string")
     got = [r.t for r in df.select(tokens(df.phrase).alias("t")).collect()]
     assert got == [py_tokens(p) for p in PHRASES]

@@ -41,10 +41,6 @@ def top_n(grouped: DataFrame, amount: str, key: str, n: int, by: str = "dt",
             .where(F.col("rank") <= n))
 
 
-def half_up(x: Column, scale: int) -> Column:
-    return F.round(x, scale)
-
-
 def visitor_rates(uv: Column, pv: Column, sv: Column, uj: Column, dur: Column) -> dict[str, Column]:
     """Bounce rate (uj*100/sv, 2 places), seconds per session
     (round(dur/sv, 0)/1000, 1 place) and pages per session (pv/sv, 2 places),
