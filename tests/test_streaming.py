@@ -262,3 +262,19 @@ def test_visitor_stats_stream_chain_equals_batch(spark, tmp_path):
                                    C.bounces(pages))
     cols = ["stt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum", "ts"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_payment_wide_stream_equals_batch(spark, tmp_path):
+    from tidemart.plans import orders as PO
+    from tidemart.streaming import orders as SO
+    base = data_dir("sf0.001")
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    cut(f"{base}/db_change_log.parquet", topic, 3)
+    q = SO.start_payment_wide(SRC.file_topic(spark, topic, SRC.CHANGE_TOPIC_SCHEMA, 1), out, ckpt, delay="3 days")
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(out)
+    want = PO.payment_wide(spark, base)
+    cols = ["payment_id", "detail_id", "order_id", "user_id", "sku_id", "split_total_amount", "total_amount",
+            "order_create_time", "payment_create_time", "callback_time"]
+    assert rows(got, cols) == rows(want, cols)

@@ -102,3 +102,40 @@ def start_province_stats(changes: DataFrame, provinces: str, out: str, checkpoin
         named.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
     return (stats.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(write).start())
+
+
+def payment_stream(changes: DataFrame, delay: str = EVENT_DELAY) -> DataFrame:
+    """Typed payments from a stream of change envelopes, first delivery per id."""
+    ch = normalize_changes(changes)
+    return (O.table_changes(ch, "payment_info").select(
+        long_("id").alias("payment_id"), long_("order_id").alias("p_order_id"),
+        long_("user_id").alias("p_user_id"), money("total_amount").alias("p_total_amount"),
+        text("payment_type").alias("payment_type"), text("subject").alias("subject"),
+        local_time("create_time").alias("payment_create_time"),
+        local_time("callback_time").alias("callback_time"))
+        .where(F.col("payment_id").isNotNull() & F.col("payment_create_time").isNotNull())
+        .withWatermark("payment_create_time", delay)
+        .dropDuplicatesWithinWatermark(["payment_id"]))
+
+
+def payment_wide_stream(changes: DataFrame, delay: str = EVENT_DELAY,
+                        window_ms: int = O.PAYMENT_WINDOW_MS) -> DataFrame:
+    """Each payment with every joined line of its order, paid from order time
+    to ``window_ms`` later: a second interval join chained on the first."""
+    joined = joined_order_stream(changes, delay)
+    pays = payment_stream(changes, delay)
+    secs = window_ms // 1000
+    cond = ((F.col("p_order_id") == F.col("order_id"))
+            & (F.col("payment_create_time") >= F.col("create_time"))
+            & (F.col("payment_create_time") <= F.col("create_time") + F.expr(f"INTERVAL {secs} SECONDS")))
+    return pays.join(joined, cond, "inner").select(
+        "payment_id", "detail_id", "order_id", F.col("p_user_id").alias("user_id"), "sku_id", "sku_num",
+        "province_id", "split_total_amount", F.col("p_total_amount").alias("total_amount"),
+        "payment_type", "subject", F.col("create_time").alias("order_create_time"),
+        "payment_create_time", "callback_time")
+
+
+def start_payment_wide(changes: DataFrame, out: str, checkpoint: str, delay: str = EVENT_DELAY) -> StreamingQuery:
+    """Write (payment, line) rows to the payment-wide topic folder as they pair."""
+    return (payment_wide_stream(changes, delay).writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
