@@ -278,3 +278,38 @@ def test_payment_wide_stream_equals_batch(spark, tmp_path):
     cols = ["payment_id", "detail_id", "order_id", "user_id", "sku_id", "split_total_amount", "total_amount",
             "order_create_time", "payment_create_time", "callback_time"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_product_stats_stream_equals_batch(spark, tmp_path):
+    from tidemart.plans import products as PP
+    from tidemart.streaming import products as SP
+    base = data_dir("sf0.001")
+    logs, chg = str(tmp_path / "logs"), str(tmp_path / "chg")
+    cut(f"{base}/app_log_lines.parquet", logs, 1)
+    cut(f"{base}/db_change_log.parquet", chg, 1)
+    dims = {k: f"{base}/{v}.parquet" for k, v in [("sku", "dim_sku_info"), ("spu", "dim_spu_info"),
+                                                   ("trademark", "dim_base_trademark"),
+                                                   ("category3", "dim_base_category3")]}
+    out = str(tmp_path / "out")
+    # All real rows arrive in the first trigger; the later made-up rows only
+    # move the watermark, so the fastest input may lead it here.
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+    try:
+        q = SP.start_product_stats(SRC.file_topic(spark, logs, SRC.LOG_TOPIC_SCHEMA),
+                                   SRC.file_topic(spark, chg, SRC.CHANGE_TOPIC_SCHEMA), dims, out,
+                                   str(tmp_path / "ckpt"), delay="3 days")
+        q.processAllAvailable()
+        for i, day in enumerate(["2030-01-01", "2030-01-10"]):
+            write_changes([change_row(10**9 + i, "favor_info", {"id": 10**9 + i, "sku_id": -1,
+                                                                 "create_time": f"{day} 00:00:00"})],
+                          f"{chg}/part-90{i}.parquet")
+            q.processAllAvailable()
+        q.stop()
+    finally:
+        spark.conf.unset("spark.sql.streaming.multipleWatermarkPolicy")
+    got = spark.read.parquet(out).where("sku_id <> -1")
+    want = PP.product_stats(spark, base)
+    cols = ["stt", "sku_id", "sku_name", "tm_name", "display_ct", "click_ct", "favor_ct", "cart_ct",
+            "order_sku_num", "order_amount", "order_ct", "payment_amount", "paid_order_ct",
+            "refund_order_ct", "refund_amount", "comment_ct", "good_comment_ct"]
+    assert rows(got, cols) == rows(want, cols)
