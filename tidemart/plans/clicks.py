@@ -23,7 +23,8 @@ class ClickFlow:
     several branches.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, with_displays: bool = True):
+        self.with_displays = with_displays
         self.lines = log_lines(spark, base_dir)
         self.parsed = parse_log_lines(self.lines)
         self.valid = self.parsed.where(F.col("valid"))
@@ -32,7 +33,8 @@ class ClickFlow:
     @property
     def repaired(self) -> DataFrame:
         if self._records is None:
-            self._records = materialize(C.repair_new_flag(self.valid.drop("line")), "log_records")
+            drop = ["line"] if self.with_displays else ["line", "displays"]
+            self._records = materialize(C.repair_new_flag(self.valid.drop(*drop)), "log_records")
         return self._records
 
     @property
@@ -89,7 +91,7 @@ def log_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_start_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """App start records with device, time and the repaired new-visitor flag."""
-    r = C.start_rows(ClickFlow(spark, base_dir).repaired)
+    r = C.start_rows(ClickFlow(spark, base_dir, with_displays=False).repaired)
     return r.select("seq", "mid", "uid", "ar", "ch", "vc", "is_new", "ts", "entry", "loading_time",
                     "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
 
@@ -100,7 +102,7 @@ PAGE_COLUMNS = ["seq", "mid", "uid", "ar", "ch", "vc", "is_new", "ts", "page_id"
 
 def log_page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page-view records with the repaired new-visitor flag and the entry mark."""
-    return ClickFlow(spark, base_dir).pages.select(*PAGE_COLUMNS)
+    return ClickFlow(spark, base_dir, with_displays=False).pages.select(*PAGE_COLUMNS)
 
 
 def log_display_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def log_display_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def is_new_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """The new-visitor claim and its repair: only a device's first "1" stays."""
-    return ClickFlow(spark, base_dir).repaired.select("seq", "mid", "claimed", "is_new")
+    return ClickFlow(spark, base_dir, with_displays=False).repaired.select("seq", "mid", "claimed", "is_new")
 
 
 def is_new_repair_day_scope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,7 +134,7 @@ def late_page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device's first entry page of each local day."""
-    uv = ClickFlow(spark, base_dir).unique_visits()
+    uv = ClickFlow(spark, base_dir, with_displays=False).unique_visits()
     return uv.select("mid", "dt", "seq", "ts", "page_id", "uid", "ar", "ch", "vc", "is_new")
 
 

@@ -30,7 +30,9 @@ class OrderFlow:
         # Orders, lines, payments and dimension versions all come from the
         # one change log: parse it once, filed by source table so each
         # branch reads only its table's files.
-        self.changes = materialize(changes(spark, base_dir), "changes", ["table_name"])
+        # Only the after-image is read downstream (inserts and updates).
+        self.changes = materialize(changes(spark, base_dir).drop("database", "before"), "changes",
+                                   ["table_name"])
         self.orders = O.orders(self.changes)
         self.lines = O.order_lines(self.changes)
         self.payments = O.payments(self.changes)

@@ -16,7 +16,7 @@ VISITOR_COLUMNS = ["stt", "edt", "dt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_
 
 
 def _visitor_stats(spark: SparkSession, base_dir: str, width: str) -> DataFrame:
-    flow = ClickFlow(spark, base_dir)
+    flow = ClickFlow(spark, base_dir, with_displays=False)
     pages = flow.pages
     g = S.visitor_window_stats(pages, flow.unique_visits(pages), flow.bounces(pages), width)
     return g.select(*VISITOR_COLUMNS)
@@ -43,7 +43,7 @@ METRICS = ["uv", "pv", "bounce_rate", "sec_per_session", "pages_per_session"]
 
 def visitor_new_old_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, new versus returning visitors: uv, pv and three session rates."""
-    flow = ClickFlow(spark, base_dir)
+    flow = ClickFlow(spark, base_dir, with_displays=False)
     grp = F.when(F.col("is_new") == "1", "new").otherwise("old").alias("grp")
     g = _daily_totals(flow, [F.col("dt"), grp], ["dt", "grp"])
     rates = R.visitor_rates(F.col("uv_ct"), F.col("pv_ct"), F.col("sv_ct"), F.col("uj_ct"), F.col("dur_sum"))
@@ -61,7 +61,7 @@ def visitor_new_old_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visitors_by_hour_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly visitor curve, exactly 24 rows per day with traffic."""
-    flow = ClickFlow(spark, base_dir)
+    flow = ClickFlow(spark, base_dir, with_displays=False)
     pages = flow.pages
     hr = local_hour(F.col("ts")).alias("hr")
     pv = pages.groupBy("dt", hr).agg(F.count(F.lit(1)).alias("pv"))
@@ -78,7 +78,7 @@ def visitors_by_hour_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visitor_rates_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and channel: visitors, sessions and the three session rates."""
-    flow = ClickFlow(spark, base_dir)
+    flow = ClickFlow(spark, base_dir, with_displays=False)
     g = _daily_totals(flow, [F.col("dt"), F.col("ch")], ["dt", "ch"])
     rates = R.visitor_rates(F.col("uv_ct"), F.col("pv_ct"), F.col("sv_ct"), F.col("uj_ct"), F.col("dur_sum"))
     return g.select("dt", "ch", F.col("uv_ct").alias("uv"), F.col("pv_ct").alias("pv"),
