@@ -19,7 +19,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, cluster_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once and return a reader of the written table.
+
+    ``cluster_by`` sorts each task's rows by those columns before writing, so
+    the Parquet row groups of one file hold contiguous values and a filter on
+    them skips the rest by row-group statistics - pruning like a partitioned
+    table, without one file per value and task.
+    """
     if df.isStreaming:
         return df
     spark = df.sparkSession
@@ -27,8 +34,7 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if not root:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/tidemart-stage/{name}-{uuid.uuid4().hex}"
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
+    df.write.mode("error").parquet(path)
     return spark.read.parquet(path)

@@ -28,8 +28,8 @@ class OrderFlow:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark, self.base_dir = spark, base_dir
         # Orders, lines, payments and dimension versions all come from the
-        # one change log: parse it once, filed by source table so each
-        # branch reads only its table's files.
+        # one change log: parse it once, clustered by source table so each
+        # branch skips the other tables' row groups.
         # Only the after-image is read downstream (inserts and updates).
         self.changes = materialize(changes(spark, base_dir).drop("database", "before"), "changes",
                                    ["table_name"])
