@@ -313,3 +313,27 @@ def test_product_stats_stream_equals_batch(spark, tmp_path):
             "order_sku_num", "order_amount", "order_ct", "payment_amount", "paid_order_ct",
             "refund_order_ct", "refund_amount", "comment_ct", "good_comment_ct"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_order_wide_stream_as_of_routed_versions_equals_batch(spark, tmp_path):
+    from tidemart.plans import orders as PO
+    from tidemart.streaming import orders as SO
+    base = data_dir("sf0.001")
+    topic = str(tmp_path / "topic")
+    cut(f"{base}/db_change_log.parquet", topic, 2)
+    routed = str(tmp_path / "routed")
+    q = J.start_db_route(SRC.file_topic(spark, topic, SRC.CHANGE_TOPIC_SCHEMA, 1),
+                         f"{base}/rule_change_log.parquet", routed, str(tmp_path / "c1"))
+    q.processAllAvailable()
+    q.stop()
+    dims = {k: f"{base}/{v}.parquet" for k, v in [
+        ("user", "dim_user_info"), ("province", "dim_base_province"), ("sku", "dim_sku_info"),
+        ("spu", "dim_spu_info"), ("trademark", "dim_base_trademark"), ("category3", "dim_base_category3")]}
+    out = str(tmp_path / "wide")
+    q = SO.start_order_wide(SRC.file_topic(spark, topic, SRC.CHANGE_TOPIC_SCHEMA, 1), dims, out,
+                            str(tmp_path / "c2"), delay="3 days", versions=f"{routed}/dim_versions")
+    q.processAllAvailable()
+    q.stop()
+    cols = ["detail_id", "order_id", "user_id", "sku_id", "sku_name", "split_total_amount", "create_time",
+            "province_name", "user_age", "user_gender", "spu_name", "tm_id", "tm_name", "category3_name"]
+    assert rows(spark.read.parquet(out), cols) == rows(PO.order_wide(spark, base), cols)

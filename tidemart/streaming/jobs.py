@@ -119,8 +119,9 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, out: str) -> N
 
     The rule feed is re-read on every batch, so rule edits apply from the
     next batch on.  Fact rows go to one folder per target topic, dimension
-    rows are merged by key into the dimension store, unrouted changes are kept
-    aside; every output is keyed by batch id, so a replay overwrites itself.
+    rows are merged by key into the dimension store (and every version is
+    kept with its capture time), unrouted changes are kept aside; every output
+    is keyed by batch id, so a replay overwrites itself.
     """
     spark = batch.sparkSession
     rules = normalize_changes(spark.read.parquet(rules_path))
@@ -130,8 +131,13 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, out: str) -> N
         (routed.where(F.col("sink_type") == "kafka")
          .select("sink_table", "seq", F.to_json("data").alias("value"))
          .write.mode("overwrite").partitionBy("sink_table").parquet(_batch_path(f"{out}/facts", batch_id)))
+        dims = routed.where((F.col("sink_type") == "hbase") & F.col("type").isin("insert", "update"))
         X.dimension_upserts(routed) \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/dim_changes", batch_id))
+        # Every version with its capture time, for lookups as of a fact's time.
+        (dims.select("sink_table", F.col("full_data")[F.col("sink_pk")].alias("pk"), "seq", "captured_at", "data")
+         .where(F.col("pk").isNotNull())
+         .write.mode("overwrite").parquet(_batch_path(f"{out}/dim_versions", batch_id)))
         X.unrouted(with_rules).select("seq", "captured_at", "table_name", "type") \
             .write.mode("overwrite").parquet(_batch_path(f"{out}/unrouted", batch_id))
     finally:

@@ -59,15 +59,55 @@ def joined_order_stream(changes: DataFrame, delay: str = EVENT_DELAY,
             .withColumn("create_hour", local_hour(F.col("create_time"))))
 
 
+# Dimension tables the routing rules write user, SKU and brand versions to.
+VERSION_TABLES = {"user": "dim_user_info", "sku": "dim_sku_info", "trademark": "dim_base_trademark"}
+
+
+def enrich_as_of(batch: DataFrame, d: dict[str, DataFrame], versions: DataFrame) -> DataFrame:
+    """Wide lines with users, SKUs and brands as of each line's capture time:
+    the latest routed version captured no later, else the stored row - the
+    batch job's rule, fed by the routing stream's version table."""
+    def typed(table: str, fields: dict) -> DataFrame:
+        v = versions.where(F.col("sink_table") == VERSION_TABLES[table])
+        return v.select(F.col("pk").try_cast("bigint").alias("id"), "seq", "captured_at",
+                        *[c.alias(n) for n, c in fields.items()]).where(F.col("id").isNotNull())
+    out = O.as_of_lookup(batch, "user_id", "captured_at", typed("user", O.user_fields()),
+                         d["user"].select("id", "gender", "birthday"), ["gender", "birthday"], "_u_",
+                         broadcast_snapshot=False)
+    out = out.withColumn("user_age", F.expr("datediff(create_date, _u_birthday) div 365").cast("int")) \
+        .withColumnRenamed("_u_gender", "user_gender").drop("_u_birthday")
+    out = O.lookup(out, "province_id", d["province"], {
+        "name": "province_name", "area_code": "province_area_code",
+        "iso_code": "province_iso_code", "iso_3166_2": "province_3166_2_code"})
+    out = O.as_of_lookup(out, "sku_id", "captured_at", typed("sku", O.sku_fields()),
+                         d["sku"].select("id", "sku_name", "spu_id", "tm_id", "category3_id", "price"),
+                         ["sku_name", "spu_id", "tm_id", "category3_id"], "_k_")
+    out = (out.withColumn("sku_name", F.coalesce(F.col("_k_sku_name"), F.col("sku_name")))
+           .withColumnRenamed("_k_spu_id", "spu_id").withColumnRenamed("_k_tm_id", "tm_id")
+           .withColumnRenamed("_k_category3_id", "category3_id").drop("_k_sku_name"))
+    out = O.lookup(out, "spu_id", d["spu"], {"spu_name": "spu_name"})
+    out = O.as_of_lookup(out, "tm_id", "captured_at", typed("trademark", O.trademark_fields()),
+                         d["trademark"].select("id", "tm_name"), ["tm_name"], "_t_")
+    out = out.withColumnRenamed("_t_tm_name", "tm_name")
+    return O.lookup(out, "category3_id", d["category3"], {"name": "category3_name"})
+
+
 def start_order_wide(changes: DataFrame, dims: dict[str, str], out: str, checkpoint: str,
-                     delay: str = EVENT_DELAY) -> StreamingQuery:
-    """Join lines to orders as they arrive and enrich each micro-batch with the
-    dimension rows current at that time (re-read every batch).  ``dims``
-    maps 'user', 'province', 'sku', 'spu', 'trademark', 'category3' to
-    Parquet paths of the dimension store."""
+                     delay: str = EVENT_DELAY, versions: str | None = None) -> StreamingQuery:
+    """Join lines to orders as they arrive and enrich each micro-batch.
+
+    ``dims`` maps 'user', 'province', 'sku', 'spu', 'trademark', 'category3'
+    to Parquet paths of the stored dimensions.  With ``versions`` (the
+    routing stream's version table) users, SKUs and brands are taken as of
+    each line's capture time; without it, the rows current at the batch.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         d = {k: spark.read.parquet(v) for k, v in dims.items()}
+        if versions is not None:
+            enrich_as_of(batch, d, spark.read.parquet(versions)) \
+                .write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+            return
         wide = O.lookup(batch, "user_id", d["user"].select("id", F.col("gender").alias("user_gender"),
                                                            "birthday"), {"user_gender": "user_gender",
                                                                          "birthday": "birthday"},
@@ -84,8 +124,8 @@ def start_order_wide(changes: DataFrame, dims: dict[str, str], out: str, checkpo
         wide = O.lookup(wide, "tm_id", d["trademark"], {"tm_name": "tm_name"})
         wide = O.lookup(wide, "category3_id", d["category3"], {"name": "category3_name"})
         wide.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
-    return (joined_order_stream(changes, delay).writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(write).start())
+    joined = joined_order_stream(changes, delay)
+    return joined.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
 
 def start_province_stats(changes: DataFrame, provinces: str, out: str, checkpoint: str,
