@@ -85,3 +85,30 @@ def test_change_capture_round_trip(spark):
     changes = out.where("phase = 'change'")
     raw = spark.read.parquet(f"{base}/db_change_log.parquet")
     assert sorted((r.seq, r.value) for r in changes.collect()) == sorted((r.seq, r.value) for r in raw.collect())
+
+
+def test_capture_lag_matches_python(spark):
+    import datetime as dt
+    from tidemart.plans import cdc
+    base = data_dir("sf0.01")
+    got = {(r.table_name, r.dt): r for r in cdc.capture_lag_by_table(spark, base).collect()}
+    lags = {}
+    for r in spark.read.parquet(f"{base}/db_change_log.parquet").collect():
+        env = json.loads(r.value)
+        if env.get("type") not in ("insert", "update"):
+            continue
+        data = env.get("data") or {}
+        text = (data.get("operate_time") if env["type"] == "update" else None) or data.get("create_time")
+        try:
+            local = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except (TypeError, ValueError):
+            continue
+        utc = local - dt.timedelta(hours=8)
+        cap = r.captured_at.replace(tzinfo=None) if r.captured_at.tzinfo else r.captured_at
+        lags.setdefault((env["tableName"], local.date()), []).append(
+            round((cap - utc).total_seconds() * 1000))
+    assert set(got) == set(lags)
+    for k, xs in lags.items():
+        xs.sort()
+        assert got[k].changes == len(xs) and got[k].max_lag_ms == xs[-1]
+        assert xs[0] <= got[k].p50_lag_ms <= xs[-1] and got[k].p50_lag_ms <= got[k].p95_lag_ms
