@@ -18,9 +18,10 @@ UV_FIELDS = ["page_id", "uid", "ar", "ch", "vc", "is_new", "ts", "is_entry", "du
 class ClickFlow:
     """Parsed log lines of one log topic and the per-device derivations.
 
-    ``records`` - the valid records with the repaired new-visitor flag - are
-    materialised once, because visit, bounce and summary jobs read them in
-    several branches.
+    ``repaired`` - the valid records with the repaired new-visitor flag - is
+    materialised once, because visit, bounce and summary jobs read it in
+    several branches.  ``with_displays=False`` leaves the impression arrays
+    out of it for jobs that never read them.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, with_displays: bool = True):
@@ -51,7 +52,7 @@ class ClickFlow:
 
 def log_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw line, verbatim, with its arrival day (UTC+08:00) - the landing
-    copy of the log topic, written one folder per day."""
+    copy of the log topic (the landing stream writes it one folder per day)."""
     lines = log_lines(spark, base_dir)
     return lines.select(local_date(F.col("received_at")).alias("dt"), "seq", "line")
 
