@@ -19,15 +19,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     if df.isStreaming:
         return df
-    key = (df.semanticHash(), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in _SMALL:
         _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _SMALL[key] else df
 
 
-# Outcome of size checks by plan, so a dimension read by several lookups of
-# one job is counted once.
-_SMALL: dict[tuple[int, int], bool] = {}
+# Outcome of size checks by application and plan, so a dimension read by
+# several lookups is counted once per application.
+_SMALL: dict[tuple[str, int, int], bool] = {}
 
 
 def in_force_intervals(versions: DataFrame, keys: list[str], seq: str = "seq",
