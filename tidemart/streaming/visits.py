@@ -10,9 +10,12 @@ watermark are dropped by Spark before they reach the state):
   the timeout: every page that could be its successor within the timeout has
   arrived by then.
 
-The state functions are Arrow-batched pandas code over one device's rows of
-one micro-batch.  Input is the page output of the log split (repaired
-new-visitor flag, ``ts_ms``, ``dt``), read as a stream.
+First visits use ``applyInPandasWithState`` (one small value per device and
+day); bounces use ``transformWithStateInPandas`` with list state (one element
+per page) and one event-time timer per entry.  Both run Arrow-batched pandas
+code over one device's rows of one micro-batch.  Input is the page output of
+the log split (repaired new-visitor flag, ``ts_ms``, ``dt``), read as a
+stream.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidemart.functions.time import DAY_MS, offset_ms
 from tidemart.operators.clickstream import BOUNCE_TIMEOUT_MS
@@ -102,35 +106,60 @@ def _decide(mid: str, pages: list[dict], watermark: int, timeout_ms: int) -> tup
     return bounces, rest
 
 
-def _bounces(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-             timeout_ms: int = BOUNCE_TIMEOUT_MS) -> Iterator[pd.DataFrame]:
-    (mid,) = key
-    pages = json.loads(state.get[0]) if state.exists else []
-    for pdf in batches:
-        for rec in pdf[BOUNCE_FIELDS].to_dict("records"):
-            rec = {k: (None if (not isinstance(v, (list, dict)) and pd.isna(v)) else v) for k, v in rec.items()}
-            rec["seq"], rec["ts_ms"], rec["is_entry"] = int(rec["seq"]), int(rec["ts_ms"]), bool(rec["is_entry"])
-            rec["dt"] = str(rec["dt"])
-            pages.append(rec)
-    bounces, rest = _decide(mid, pages, state.getCurrentWatermarkMs(), timeout_ms)
-    pending = [p["ts_ms"] for p in rest if p["is_entry"]]
-    if rest:
-        state.update((json.dumps(rest),))
-        if pending:
-            state.setTimeoutTimestamp(min(pending) + timeout_ms)
-    elif state.exists:
-        state.remove()
-    if bounces:
-        out = pd.DataFrame(bounces)
-        out["dt"] = pd.to_datetime(out["dt"]).dt.date
-        yield out
+PAGE_STATE = ("seq bigint, ts_ms bigint, is_entry boolean, dt string, page_id string, ar string, "
+              "ch string, vc string, is_new string")
+PAGE_STATE_FIELDS = ["seq", "ts_ms", "is_entry", "dt", "page_id", "ar", "ch", "vc", "is_new"]
+
+
+class BounceProcessor(StatefulProcessor):
+    """Per device: a list of pages (one state element each) and one event-time
+    timer per entry at its time plus the timeout.  When a timer fires, every
+    entry whose deadline the watermark has passed is decided, and pages no
+    undecided entry can follow are dropped from the list."""
+
+    def __init__(self, timeout_ms: int = BOUNCE_TIMEOUT_MS):
+        self.timeout_ms = timeout_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pages = handle.getListState("pages", PAGE_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            for rec in pdf[BOUNCE_FIELDS].to_dict("records"):
+                rec = {k: (None if (not isinstance(v, (list, dict)) and pd.isna(v)) else v) for k, v in rec.items()}
+                rec["seq"], rec["ts_ms"], rec["is_entry"] = int(rec["seq"]), int(rec["ts_ms"]), bool(rec["is_entry"])
+                rec["dt"] = str(rec["dt"])
+                new.append(tuple(rec[f] for f in PAGE_STATE_FIELDS))
+                if rec["is_entry"]:
+                    self.handle.registerTimer(rec["ts_ms"] + self.timeout_ms)
+        if new:
+            self.pages.appendList(new)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        (mid,) = key
+        pages = [dict(zip(PAGE_STATE_FIELDS, t)) for t in self.pages.get()]
+        bounces, rest = _decide(mid, pages, timerValues.getCurrentWatermarkInMs(), self.timeout_ms)
+        self.pages.clear()
+        if rest:
+            self.pages.put([tuple(p[f] for f in PAGE_STATE_FIELDS) for p in rest])
+        if bounces:
+            out = pd.DataFrame(bounces)
+            out["dt"] = pd.to_datetime(out["dt"]).dt.date
+            yield out
+
+    def close(self) -> None:
+        pass
 
 
 def bounce_stream(pages: DataFrame, delay: str = PAGE_DELAY) -> DataFrame:
     """Bouncing entry pages, each emitted once its decision is final."""
     p = pages.withWatermark("ts", delay).withColumn("dt", F.col("dt").cast("string"))
-    out = p.groupBy("mid").applyInPandasWithState(
-        _bounces, BOUNCE_SCHEMA, "pages string", "append", GroupStateTimeout.EventTimeTimeout)
+    out = p.groupBy("mid").transformWithStateInPandas(
+        statefulProcessor=BounceProcessor(), outputStructType=BOUNCE_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
     return out.withColumn("ts", F.timestamp_millis("ts_ms"))
 
 
