@@ -103,7 +103,7 @@ def pair_payments(payments_df: DataFrame, joined: DataFrame,
     p = payments_df.select(
         "payment_id", F.col("order_id").alias("p_order_id"), F.col("user_id").alias("p_user_id"),
         F.col("total_amount").alias("p_total_amount"), "payment_type", "subject",
-        "payment_create_time", "callback_time")
+        "payment_create_time", "callback_time", F.col("captured_at").alias("payment_captured_at"))
     cond = ((F.col("p_order_id") == F.col("order_id"))
             & (_ms("payment_create_time") >= _ms("create_time"))
             & (_ms("payment_create_time") <= _ms("create_time") + F.lit(window_ms)))

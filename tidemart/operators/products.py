@@ -76,7 +76,7 @@ def sales_streams(joined: DataFrame, pairs: DataFrame, refunds: DataFrame,
     """Order, payment and refund measures: joined lines at order time, paid
     (payment, line) pairs at payment time, refunds at refund time."""
     o_t = F.col("captured_at") if arrival else F.col("create_time")
-    p_t = F.col("captured_at") if arrival else F.col("payment_create_time")
+    p_t = F.col("payment_captured_at") if arrival else F.col("payment_create_time")
     r_t = F.col("captured_at") if arrival else F.col("refund_time")
     o = joined.select(o_t.alias("t"), "sku_id", "order_id", "sku_num", F.col(amount_col).alias("_amt"))
     p = pairs.select(p_t.alias("t"), "sku_id", "order_id", F.col(payment_amount_col).alias("_amt"))
