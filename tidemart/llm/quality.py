@@ -116,17 +116,19 @@ def core_estimates(points: DataFrame, core: float = CORE, steps: int = STEPS) ->
     return now.join(middle, "_group").withColumn("scale", F.greatest(F.col("_mid") / MEDIAN_SQUARE, F.lit(1.0))).drop("_mid")
 
 
-def judge_documents(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
+def judge_documents(docs: DataFrame, farthest: float = FARTHEST,
+                    carried: list[str] | None = None) -> DataFrame:
     """Add the counts, ``base_failed``, ``distance`` and ``kept`` to documents.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows.
     The others are held against their ``lang`` and ``source`` (null is a group too);
     ``kept`` says that the distance is at most ``farthest`` standard deviations.  A
     document that is alone in its group is its centre and stays.  Null texts are empty
-    and fail, repeated rows are judged alike, an empty table stays empty.
+    and fail, repeated rows are judged alike, an empty table stays empty.  Only the
+    ``carried`` columns of the input are returned, if given.
     """
     group = F.xxhash64(F.struct(F.col("lang"), F.col("source")), F.col("lang").isNull(), F.col("source").isNull())
-    t = packed(docs, _group=group, _text=F.col("text"))
+    t = packed(docs, carried, _group=group, _text=F.col("text"))
     counted = text_counts(t, F.col("_text")).drop("_text")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counted = stored(counted.withColumn("base_failed", failed).withColumn("_x", F.array(*shares())))
@@ -134,10 +136,10 @@ def judge_documents(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
     judged = (counted.join(core, "_group", "left")
               .withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(_square_distance() / F.col("scale"))))
               .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= farthest, F.lit(True))))
-    return unpacked(judged, docs.columns, *COUNTS, "base_failed", "distance", "kept")
+    return unpacked(judged, carried or docs.columns, *COUNTS, "base_failed", "distance", "kept")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts and verdict."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
-    return judge_documents(docs).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return judge_documents(docs, carried=["doc_id"]).select("doc_id", *COUNTS, "base_failed", "kept", "distance")

@@ -33,9 +33,12 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def packed(df: DataFrame, **columns: Column) -> DataFrame:
-    """The row as one struct ``row`` beside new columns, so that no input name can clash."""
-    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"),
+def packed(df: DataFrame, carried: list[str] | None = None, **columns: Column) -> DataFrame:
+    """The row, or its ``carried`` columns, as one struct ``row`` beside new columns.
+
+    So no input name can clash with those of an operator.
+    """
+    return df.select(F.struct(*[df[f"`{c}`"] for c in carried or df.columns]).alias("row"),
                      *[c.alias(name) for name, c in columns.items()])
 
 
