@@ -11,13 +11,14 @@ hands each its place.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,41 +28,26 @@ from tidemart.llm.storage import stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = bytes(4)
-# A word with the white space before it.  The tokenizer never joins what stands on
-# both sides of such a cut, so these parts can be encoded one by one.
-PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-KNOWN_PARTS = 400_000
-
-
-class _Encoder(dict):
-    """Little-endian 32-bit token ids of text parts, remembered."""
-
-    def __init__(self, file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(file)
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        self[part] = found = b"".join(i.to_bytes(4, "little") for i in ids)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > KNOWN_PARTS:
-            self.clear()
-        return b"".join(map(self.__getitem__, PART.findall(text)))
+# How the vocabulary's tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=1)
-def _encoder(file: str) -> _Encoder:
-    return _Encoder(file)
+def _encoding(ranks_file: str):
+    import tiktoken
+
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def ranks_file() -> str:
+    """The byte-level vocabulary of 50,257 tokens, as ranks, in the tokenizer folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text",
+def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole documents and cut those longer than ``capacity``.
 
@@ -74,13 +60,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
     lean = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen, task = _encoder(tokenizer).encode, Counter(), TaskContext.get().partitionId()
+        encode, seen, task = _encoding(ranks).encode, Counter(), TaskContext.get().partitionId()
         names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py()) + END_OF_DOCUMENT
+                ids = np.array(encode(text.as_py(), allowed_special="all"), dtype="<u4").tobytes() + END_OF_DOCUMENT
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     end = start + ((n - start - 1) % capacity + 1 if piece == 0 else capacity)
@@ -168,5 +154,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document, with a checksum of its ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    pieces = token_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, ranks_file()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(stored(pieces)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
