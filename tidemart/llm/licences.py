@@ -8,9 +8,6 @@ around the window decides.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +45,10 @@ def windows(step: int) -> Column:
                   + ", ".join(f"get(h, i + {j}) AS h{j}" for j in range(WINDOW)) + ")))")
 
 
-def band(order: int) -> Column:
-    """The least shingle of a window ``x`` in one order of all hashes."""
-    return F.least(*[F.col(f"x.h{j}").bitwiseXOR(F.lit(order)) for j in range(WINDOW)])
+def minima() -> Column:
+    """One row for each band of a window ``x``: its least shingle in that band's order."""
+    return F.explode(F.array(*[F.least(*[F.col(f"x.h{j}").bitwiseXOR(F.lit(order)) for j in range(WINDOW)])
+                               for order in BANDS]))
 
 
 def scan_licences(docs: DataFrame, templates: DataFrame, text: str = "text", contained: float = CONTAINED,
@@ -62,20 +60,16 @@ def scan_licences(docs: DataFrame, templates: DataFrame, text: str = "text", con
     of shingles found) and ``word`` (near which word, the first place).  Null and short
     texts have no licence; repeated rows are found once; an empty table gives no rows.
     """
-    known = with_shingles(templates.distinct(), "notice").where(F.size("h") > 0)
+    known = stored(with_shingles(templates.distinct(), "notice").where(F.size("h") > 0))
     known = known.select("licence", F.xxhash64("licence", "notice").alias("t"), F.array_distinct("h").alias("all"), "h")
-    marks = known.select("t", windows(1).alias("x")).select("t", F.posexplode(F.array(*map(band, BANDS))).alias("b", "m"))
-    marks = marks.distinct().collect()
-    of_band = [[r.m for r in marks if r.b == b] for b in range(len(BANDS))]
+    marks = known.select("t", windows(1).alias("x")).select("t", minima().alias("m")).distinct()
 
     names = carried or docs.columns
     rows = packed(docs, carried, text=F.col(text).cast("string"))
     rows = rows.withColumn("k", F.xxhash64("row", "text"))
     cut = with_shingles(rows, "text").select("k", windows(STEP).alias("x"))
-    hit = cut.where(reduce(or_, [band(o).isin(m) for o, m in zip(BANDS, of_band)])) if marks else cut.limit(0)
-    table = docs.sparkSession.createDataFrame([(r.t, r.b, r.m) for r in marks], "t long, b int, m long")
-    found = stored(hit.select("k", "x.at", F.posexplode(F.array(*map(band, BANDS))).alias("b", "m"))
-                   .join(F.broadcast(table), ["b", "m"]).select("k", "at", "t").distinct())
+    found = stored(cut.select("k", "x.at", minima().alias("m")).join(F.broadcast(marks), "m")
+                   .select("k", "at", "t").distinct())
 
     full = with_shingles(rows.join(found.groupBy("k").agg(F.collect_set(F.struct("at", "t")).alias("found")), "k"), "text")
     full = full.select("row", "k", "h", F.explode("found").alias("f")).join(
