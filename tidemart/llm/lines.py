@@ -108,13 +108,14 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     shared = stored(tokens.select("token", here.alias("it"), F.min(here).over(group).alias("lead"),
                                   F.count("*").over(group).alias("n")).where("n > 1").drop("n"))
 
+    asked = shared.groupBy("it.id").agg(F.collect_set("it.line").alias("asked"))
+    texts = (docs.join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
+             .select(F.struct("id", "line").alias("id"), F.expr("get(all, line)").alias("text")))
+    sets = stored(full_sets(texts, WORDS))
+
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select(F.struct("it.id", "it.line").alias("a"), F.struct("by.id", "by.line").alias("b")).distinct())
-        asked = (pairs.select(F.explode(F.array("a", "b")).alias("x")).groupBy("x.id")
-                 .agg(F.collect_set("x.line").alias("asked")))
-        texts = (docs.join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
-                 .select(F.struct("id", "line").alias("id"), F.expr("get(all, line)").alias("text")))
-        return stored(confirmed(pairs, full_sets(texts, WORDS), percent).select("a").distinct())
+        pairs = pairs.select(F.struct("it.id", "it.line").alias("a"), F.struct("by.id", "by.line").alias("b"))
+        return stored(confirmed(stored(pairs.distinct()), sets, percent).select("a").distinct())
 
     # Most repeats are near the first line that has the shingle; the others meet all earlier ones.
     earlier = F.struct("by.id", "by.line") < F.struct("it.id", "it.line")
