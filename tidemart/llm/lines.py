@@ -105,8 +105,8 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     tokens = ones.select("id", "line", "size", F.posexplode("prefix").alias("pos", "token"))
     group = Window.partitionBy("token")
     here = F.struct("id", "line", "size", "pos")
-    shared = stored(tokens.select("token", here.alias("it"), F.min(here).over(group).alias("lead"),
-                                  F.count("*").over(group).alias("n")).where("n > 1").drop("n"))
+    shared = stored(tokens.withColumns({"lead": F.min(here).over(group), "n": F.count("*").over(group)})
+                    .where("n > 1").select("token", here.alias("it"), "lead"))
 
     asked = shared.groupBy("it.id").agg(F.collect_set("it.line").alias("asked"))
     texts = (docs.join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
