@@ -51,6 +51,15 @@ def test_quarantine_keeps_bad_lines_verbatim(spark):
     assert parsed.where("valid").count() == 2
 
 
+def test_only_one_whole_object_is_a_line(spark):
+    whole = line("a", T0, displays=[{"item": "1", "order": 1}])
+    # Deliberately broken: text or another object behind, cut short, single quotes.
+    bad = [whole + " xx", whole + whole, whole + "," + whole, whole[:-30], whole.replace('"', "'"), f"[{whole}]"]
+    parsed = parse_log_lines(frame(spark, [whole, f" {whole} ", *bad]))
+    assert [r.seq for r in parsed.where("valid").orderBy("seq").collect()] == [1, 2]
+    assert [r.line for r in C.quarantine(parsed).orderBy("seq").collect()] == bad
+
+
 def test_start_with_null_value_is_still_a_start(spark):
     parsed = parse_log_lines(frame(spark, ['{"common":{"mid":"a"},"ts":1,"start":null}']))
     assert parsed.select("kind").first().kind == "start"
@@ -77,6 +86,13 @@ def test_new_flag_repair(spark):
     assert repaired(spark, ["", "true", None, "1"]) == ["", "true", None, "1"]
 
 
+def test_new_flag_repair_where_devices_share_positions(spark):
+    lines = [(1, line("a", T0, is_new="1")), (1, line("b", T0, is_new="1")), (2, line("a", T0, is_new="1"))]
+    valid = parse_log_lines(spark.createDataFrame(lines, "seq bigint, line string")).where("valid")
+    rows = C.repair_new_flag(valid).select("mid", "seq", "is_new").collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, "1"), ("a", 2, "0"), ("b", 1, "1")]
+
+
 def test_new_flag_repair_day_scope(spark):
     day = 86_400_000
     lines = [line("m", T0, is_new="1"), line("m", T0 + 60_000, is_new="1"),

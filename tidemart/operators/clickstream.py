@@ -35,13 +35,13 @@ def repair_new_flag(valid: DataFrame) -> DataFrame:
     """Add ``is_new``: per device, in arrival order, only the first "1" claim stays "1".
 
     Later "1" claims become "0"; any other value (null, "", "true", "0")
-    passes unchanged and sets nothing.  The first claims are a set of ``seq``
-    values, so the flag is applied by a join on the unique ``seq`` - evenly
-    spread however many lines one device sends.
+    passes unchanged and sets nothing.  ``seq`` only has to be unique within a
+    device, so first claims are joined on both; that spreads evenly however many
+    lines one device sends.
     """
     keep = (first_claims(valid)
-            .select(F.col("first_claim_seq").alias("seq"), F.lit(True).alias("_first_claim")))
-    return (valid.join(keep, "seq", "left")
+            .select("mid", F.col("first_claim_seq").alias("seq"), F.lit(True).alias("_first_claim")))
+    return (valid.join(keep, ["mid", "seq"], "left")
             .withColumn("is_new", F.when(F.col("claimed") == "1",
                                          F.when(F.col("_first_claim"), "1").otherwise("0"))
                         .otherwise(F.col("claimed")))

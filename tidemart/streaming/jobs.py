@@ -62,8 +62,8 @@ def split_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             earlier = None
         new_claims = batch_claims if earlier is None else batch_claims.join(earlier, "mid", "left_anti")
         new_claims.write.mode("overwrite").parquet(_batch_path(claims_path, batch_id))
-        keep = new_claims.select(F.col("first_claim_seq").alias("seq"), F.lit(True).alias("_first"))
-        rec = (valid.join(keep, "seq", "left")
+        keep = new_claims.select("mid", F.col("first_claim_seq").alias("seq"), F.lit(True).alias("_first"))
+        rec = (valid.join(keep, ["mid", "seq"], "left")
                .withColumn("is_new", F.when(F.col("claimed") == "1",
                                             F.when(F.col("_first"), "1").otherwise("0"))
                            .otherwise(F.col("claimed"))).drop("_first"))
