@@ -131,9 +131,9 @@ def judge_documents(docs: DataFrame, farthest: float = FARTHEST,
     t = packed(docs, carried, _group=group, _text=F.col("text"))
     counted = text_counts(t, F.col("_text")).drop("_text")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    counted = counted.withColumn("base_failed", failed).withColumn("_x", F.array(*shares()))
-    # Texts are counted again for the verdict; that is cheaper than to store or shuffle them.
-    core = stored(core_estimates(stored(counted.where(~F.col("base_failed")).select("_group", "_x"))))
+    counted = stored(counted.withColumn("base_failed", failed).withColumn("_x", F.array(*shares())))
+    # Stored, so that Spark knows its size and need not shuffle the documents to join it.
+    core = stored(core_estimates(counted.where(~F.col("base_failed")).select("_group", "_x")))
     judged = (counted.join(core, "_group", "left")
               .withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(_square_distance() / F.col("scale"))))
               .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= farthest, F.lit(True))))
