@@ -45,10 +45,13 @@ def windows(step: int) -> Column:
                   + ", ".join(f"get(h, i + {j}) AS h{j}" for j in range(WINDOW)) + ")))")
 
 
-def minima() -> Column:
-    """One row for each band of a window ``x``: its least shingle in that band's order."""
-    return F.explode(F.array(*[F.least(*[F.col(f"x.h{j}").bitwiseXOR(F.lit(order)) for j in range(WINDOW)])
-                               for order in BANDS]))
+def minima(windows: DataFrame, *keep: str) -> DataFrame:
+    """A row ``m`` for each band of a window ``x``: its least shingle in that band's order.
+
+    Orders are rows, not 24 columns, so that the compiled loop stays short.
+    """
+    ordered = windows.select(*keep, "x", F.explode(F.array(*[F.lit(order) for order in BANDS])).alias("o"))
+    return ordered.select(*keep, F.least(*[F.col(f"x.h{j}").bitwiseXOR(F.col("o")) for j in range(WINDOW)]).alias("m"))
 
 
 def scan_licences(docs: DataFrame, templates: DataFrame, text: str = "text", contained: float = CONTAINED,
@@ -62,14 +65,13 @@ def scan_licences(docs: DataFrame, templates: DataFrame, text: str = "text", con
     """
     known = stored(with_shingles(templates.distinct(), "notice").where(F.size("h") > 0))
     known = known.select("licence", F.xxhash64("licence", "notice").alias("t"), F.array_distinct("h").alias("all"), "h")
-    marks = known.select("t", windows(1).alias("x")).select("t", minima().alias("m")).distinct()
+    marks = minima(known.select("t", windows(1).alias("x")), "t").distinct()
 
     names = carried or docs.columns
     rows = packed(docs, carried, text=F.col(text).cast("string"))
     rows = rows.withColumn("k", F.xxhash64("row", "text"))
-    cut = with_shingles(rows, "text").select("k", windows(STEP).alias("x"))
-    found = stored(cut.select("k", "x.at", minima().alias("m")).join(F.broadcast(marks), "m")
-                   .select("k", "at", "t").distinct())
+    cut = with_shingles(rows, "text").select("k", windows(STEP).alias("x")).select("k", "x.at", "x")
+    found = stored(minima(cut, "k", "at").join(F.broadcast(marks), "m").select("k", "at", "t").distinct())
 
     full = with_shingles(rows.join(found.groupBy("k").agg(F.collect_set(F.struct("at", "t")).alias("found")), "k"), "text")
     full = full.select("row", "k", "h", F.explode("found").alias("f")).join(
