@@ -20,14 +20,24 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Whether Spark deletes a query's shuffle files as soon as it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
-    The table outlives lost executors.  It is deleted when the application ends.
+    The table outlives lost executors.  It is deleted when the application ends; the
+    shuffle files behind it go at once, as nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/tidemart-llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
