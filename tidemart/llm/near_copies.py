@@ -26,7 +26,11 @@ ROWS = 4
 STEP = 4096
 # Rounds in which each document is held against one leader of its buckets, before
 # all pairs that are still apart are.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+# Of the 320 bits of two sketches about 32 differ at a similarity of 0.8.  More than 76 do
+# with a chance of about one in a million.
+SKETCH_BITS = 4
+MOST_DIFFERENT = 76
 
 
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -40,33 +44,40 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, two hashes of the whole set, and ``bands`` of the signature."""
+    """``id``, ``n_shingles``, two hashes of the whole set, ``bands`` and a ``sketch`` of the signature.
+
+    The sketch has the lowest :data:`SKETCH_BITS` of every value, 64 to a number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
         band = np.arange(2 * PERMUTATIONS // ROWS, dtype=np.uint64)
         for batch in batches:
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands, sketches = [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 keys.append((mixed(s).sum(), mixed(~s).sum()))
                 if len(s):
-                    rows = _signature(s, factors).reshape(-1, ROWS)
+                    values = _signature(s, factors)
+                    bits = np.unpackbits(values.astype(np.uint8)[:, None], axis=1, count=SKETCH_BITS, bitorder="little")
+                    sketches.append(np.packbits(bits).view(np.int64).tolist())
+                    rows = values.reshape(-1, ROWS)
                     h = band.copy()
                     for i in range(ROWS):
                         h = mixed(h * np.uint64(31) + rows[:, i])
                     bands.append(h.view(np.int64))
                 else:
+                    sketches.append([])
                     bands.append(band[:0].view(np.int64))
             keys = np.array(keys, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             flat = np.concatenate(bands) if bands else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["id", "n_shingles", "k1", "k2", "bands"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "k1", "k2", "bands", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, k1 long, k2 long, bands array<long>")
+    return docs.mapInArrow(run, "id long, n_shingles long, k1 long, k2 long, bands array<long>, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -114,7 +125,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     several = buckets.groupBy("bucket").agg((F.min("id") != F.max("id")).alias("several")).where("several")
     buckets = stored(buckets.join(several, "bucket", "left_semi"))
     sets = stored(full_sets(lean.join(buckets.select("id").distinct(), "id", "left_semi"), words))
-    components = linked_buckets(buckets, sets, percent)
+    components = linked_buckets(buckets, sets, lone.select("id", "n_shingles", "sketch"), percent)
 
     named = classes.join(components.withColumnsRenamed({"a": "rep", "b": "root"}), "rep", "left").select(
         "k1", "k2", "n_shingles", F.coalesce("root", "rep").alias("root"))
@@ -128,7 +139,44 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     return unpacked(rows, carried or docs.columns, "n_shingles", "component_id", "kept")
 
 
-def linked_buckets(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def pairs_with_leaders(placed: DataFrame) -> DataFrame:
+    """Each document with one leader from its buckets that is in another component (``root``).
+
+    The leader is the document that shares the most buckets with documents outside their
+    bucket's largest component: the text that a family of edited copies goes back to
+    shares more of them than its copies do.
+    """
+    outside = (placed.groupBy("bucket", "root").count().groupBy("bucket")
+               .agg((F.sum("count") - F.max("count")).alias("outside")).where("outside > 0"))
+    open_ = placed.join(outside, "bucket")
+    reach = open_.groupBy("id").agg(F.sum("outside").alias("reach"))
+    leaders = (open_.join(reach, "id").groupBy("bucket")
+               .agg(F.min(F.struct((-F.col("reach")).alias("rank"), "id", "root")).alias("lead")))
+    return (open_.join(leaders, "bucket").where(F.col("root") != F.col("lead.root"))
+            .groupBy("id").agg(F.min("lead").alias("lead"))
+            .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")))
+
+
+def pairs_apart(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs in one bucket but in different components (``root``) that may be similar enough.
+
+    Only documents outside a bucket's largest component look for partners.  Set sizes
+    and sketches rule out most pairs inside the join, before they become rows.
+    """
+    parts = placed.groupBy("bucket", "root").count()
+    main = (parts.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
+    known = placed.join(main, "bucket").join(sketches, "id")
+    one, other = known.where("root != main").alias("one"), known.alias("other")
+    n, m = F.col("one.n_shingles"), F.col("other.n_shingles")
+    different = sum((F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("other.sketch")[i]))
+                     for i in range(2 * PERMUTATIONS * SKETCH_BITS // 64)), F.lit(0))
+    return one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.root") != F.col("other.root"))
+                    & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (different <= MOST_DIFFERENT)).select(
+        F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+
+
+def linked_buckets(buckets: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Components of the documents that share buckets and are similar enough.
 
     First each document is held against one leader at a time, which ties large groups
@@ -141,18 +189,10 @@ def linked_buckets(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
     for turn in range(LEADER_ROUNDS + 1):
         roots = edges.withColumnsRenamed({"a": "id", "b": "root"})
         placed = buckets.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        mixed_up = placed.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "root")).alias("lead"),
-            (F.min("root") != F.max("root")).alias("open")).where("open")
         if turn < LEADER_ROUNDS:
-            pairs = (placed.join(mixed_up, "bucket").where(F.col("root") != F.col("lead.root"))
-                     .groupBy("id").agg(F.min("lead").alias("lead"))
-                     .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")))
+            pairs = pairs_with_leaders(placed)
         else:
-            apart = placed.join(mixed_up, "bucket", "left_semi")
-            pairs = (apart.select("bucket", F.col("id").alias("a"), F.col("root").alias("ra"))
-                     .join(apart.select("bucket", F.col("id").alias("b"), F.col("root").alias("rb")), "bucket")
-                     .where((F.col("a") < F.col("b")) & (F.col("ra") != F.col("rb"))).select("a", "b"))
+            pairs = pairs_apart(placed, sketches, percent)
         new = stored(confirmed(stored(pairs.distinct()), sets, percent))
         if not new.isEmpty():
             edges = connected_components(edges.union(new))
