@@ -85,7 +85,7 @@ def test_packing_round_trip(spark, docs, texts, tmp_path):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = str(tmp_path / "pieces")
-    packing.token_pieces(docs, packing.ranks_file(), capacity=64).write.parquet(path)
+    packing.token_pieces(docs, packing.vocabulary_path(), capacity=64).write.parquet(path)
     rows = packing.pack_pieces(spark.read.parquet(path), capacity=64).collect()
     back, filled = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
@@ -99,6 +99,11 @@ def test_packing_round_trip(spark, docs, texts, tmp_path):
         assert back[i] == b"".join(x.to_bytes(4, "little") for x in ids)
 
 
+def test_millions_of_spaces_become_tokens():
+    text = "a" + " " * 2_000_000 + "b"
+    assert packing.token_ids(text, packing.vocabulary_path()) == [64, *[220] * 1_999_999, 275]
+
+
 def test_quality_counts_and_empty_texts(docs, texts):
     found = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
     for i, t in enumerate(texts):

@@ -20,9 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemart.llm.storage import stored
 
@@ -34,20 +36,35 @@ SPECIAL = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks_file: str):
-    import tiktoken
-
-    with open(ranks_file, "rb") as lines:
+def _encoding(vocabulary: str) -> tiktoken.Encoding:
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def ranks_file() -> str:
-    """The byte-level vocabulary of 50,257 tokens, as ranks, in the tokenizer folder."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+@lru_cache(maxsize=1)
+def _patient_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of a whole text.
+
+    The fast encoder gives up on runs of a million spaces or more; a slower one with the
+    same vocabulary takes such texts.
+    """
+    try:
+        return _encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+def vocabulary_path() -> str:
+    """The byte-level vocabulary of 50,257 tokens in the tokenizer folder, without a file's ending."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
-def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text",
+def token_pieces(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole documents and cut those longer than ``capacity``.
 
@@ -60,13 +77,13 @@ def token_pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "t
     lean = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen, task = _encoding(ranks).encode, Counter(), TaskContext.get().partitionId()
+        seen, task = Counter(), TaskContext.get().partitionId()
         names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
         for batch in batches:
             rows, held = [], 0
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array(encode(text.as_py(), allowed_special="all"), dtype="<u4").tobytes() + END_OF_DOCUMENT
+                ids = np.array(token_ids(text.as_py(), vocabulary), dtype="<u4").tobytes() + END_OF_DOCUMENT
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     end = start + ((n - start - 1) % capacity + 1 if piece == 0 else capacity)
@@ -154,5 +171,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document, with a checksum of its ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    pieces = token_pieces(docs, ranks_file()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(stored(pieces)).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
