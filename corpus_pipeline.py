@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.lines import remove_repeated_lines
 from tidemart.llm.mixing import mix_sources, text_quality, word_count
 from tidemart.llm.near_copies import near_copies
-from tidemart.llm.packing import pack_pieces, ranks_file, token_pieces
+from tidemart.llm.packing import pack_pieces, vocabulary_path, token_pieces
 from tidemart.llm.quality import judge_documents
 from tidemart.llm.storage import stored
 
@@ -38,7 +38,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: token ids with their sequence and place in it."""
-    return pack_pieces(stored(token_pieces(docs, ranks_file())))
+    return pack_pieces(stored(token_pieces(docs, vocabulary_path())))
 
 
 STAGES = [
