@@ -80,6 +80,15 @@ def test_lines_equal_brute_force(docs, texts):
     assert expected == {r.doc_id: r.text or "" for r in lines.remove_repeated_lines(docs).collect()}
 
 
+def test_repeated_rows_make_no_links(spark):
+    numbers = lambda start, n: " ".join(str(i) for i in range(start, start + n))
+    # The two texts share their first 40 words, too few to be similar.
+    rows = [(1, numbers(0, 80))] * 3 + [(2, numbers(0, 40) + " " + numbers(200, 9))] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.kept for r in near_copies.near_copies(docs).collect())
+    assert {r.n_removed for r in lines.remove_repeated_lines(docs).collect()} == {0}
+
+
 def test_packing_round_trip(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 

@@ -2,8 +2,9 @@
 
 A line is the set of its five-word shingles.  Shingles are ordered by how rare they
 are in the corpus, and two lines can only be similar if they share one of their
-rarest few (the prefix) at fitting places and have fitting sizes.  Such pairs are
-verified on full sets.
+rarest few (the prefix) at fitting places and have fitting sizes.  A bitmap of each
+line bounds how many shingles two lines differ by, which rules out most other pairs
+inside the join; the rest are verified on full sets.
 """
 
 from __future__ import annotations
@@ -57,7 +58,11 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def line_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """Every line's place (``id``, ``line``), set hash, set size and rarest shingles, rarest first."""
+    """Every line's place (``id``, ``line``), set hash, set size, bitmap and rarest shingles, rarest first.
+
+    Each shingle flips one of the 128 bits of ``low`` and ``high``, so the bits in which two
+    lines differ are never more than the shingles in which they do.
+    """
     # The counter's rank stands above the hash, so that numbers sort as rarity does.
     rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64) << np.uint64(47)
 
@@ -74,6 +79,8 @@ def line_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
                 begin = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
                 size = np.diff(np.r_[begin, len(line)])
                 whole = np.add.reduceat(mixed(found), begin)
+                flip, upper = np.uint64(1) << (found & np.uint64(63)), (found & np.uint64(64)) > 0
+                low, high = (np.bitwise_xor.reduceat(np.where(half, flip, np.uint64(0)), begin) for half in (~upper, upper))
                 prefix = size - -(-size * percent // 100) + 1
                 keep = np.arange(len(line)) - np.repeat(begin, size) < np.repeat(prefix, size)
                 at = line[begin]
@@ -81,17 +88,21 @@ def line_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(doc[at])), pa.array(number[at].astype(np.int32)),
                      pa.array(whole.view(np.int64)), pa.array(size.astype(np.int32)),
+                     pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
                      pa.ListArray.from_arrays(offsets, pa.array(token[keep].view(np.int64)))],
-                    ["id", "line", "whole", "size", "prefix"])
+                    ["id", "line", "whole", "size", "low", "high", "prefix"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, line int, whole long, size int, prefix array<long>")
+    return docs.select("id", "text").mapInArrow(
+        run, "id long, line int, whole long, size int, low long, high long, prefix array<long>")
 
 
 def _fits(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and places of a shared shingle allow two lines (``size``, ``pos``) to be similar."""
+    """Whether sizes, places of a shared shingle and bitmaps allow two lines to be similar."""
     n, m = F.col(f"{a}.size"), F.col(f"{b}.size")
     most = 1 + F.least(n - F.col(f"{a}.pos"), m - F.col(f"{b}.pos")) - 1 + F.least(F.col(f"{a}.pos"), F.col(f"{b}.pos"))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
+    differ = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
+            & ((100 + percent) * differ <= (100 - percent) * (n + m)))
 
 
 def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
@@ -104,18 +115,21 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     ones = lines.join(first.select("first.*"), ["id", "line"], "left_semi")
     tokens = ones.select("id", "line", "size", F.posexplode("prefix").alias("pos", "token"))
     group = Window.partitionBy("token")
-    here = F.struct("id", "line", "size", "pos")
-    shared = stored(tokens.withColumns({"lead": F.min(here).over(group), "n": F.count("*").over(group)})
-                    .where("n > 1").select("token", here.alias("it"), "lead"))
-
-    asked = shared.groupBy("it.id").agg(F.collect_set("it.line").alias("asked"))
-    texts = (docs.join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
-             .select(F.struct("id", "line").alias("id"), F.expr("get(all, line)").alias("text")))
-    sets = stored(full_sets(texts, WORDS))
+    several = tokens.withColumn("n", F.count("*").over(group)).where("n > 1").drop("n")
+    # Bitmaps join late, as most tokens occur once.
+    here = F.struct("id", "line", "size", "pos", "low", "high")
+    shared = stored(several.join(lines.select("id", "line", "low", "high"), ["id", "line"])
+                    .select("token", here.alias("it"), F.min(here).over(group).alias("lead")))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.struct("it.id", "it.line").alias("a"), F.struct("by.id", "by.line").alias("b"))
-        return stored(confirmed(stored(pairs.distinct()), sets, percent).select("a").distinct())
+        pairs = stored(pairs.select(F.struct("it.id", "it.line").alias("a"), F.struct("by.id", "by.line").alias("b"))
+                       .distinct())
+        # Stored, so that Spark knows its size and need not shuffle the texts while it is small.
+        asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("at"))
+                       .groupBy("at.id").agg(F.collect_set("at.line").alias("asked")))
+        texts = (docs.join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
+                 .select(F.struct("id", "line").alias("id"), F.expr("get(all, line)").alias("text")))
+        return stored(confirmed(pairs, full_sets(texts, WORDS), percent).select("a").distinct())
 
     # Most repeats are near the first line that has the shingle; the others meet all earlier ones.
     earlier = F.struct("by.id", "by.line") < F.struct("it.id", "it.line")
@@ -138,8 +152,8 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """
     names = carried or docs.columns
     rows = packed(docs, carried, id=F.col(id).cast("long"), text=F.col(text).cast("string"))
-    gone = (repeated_lines(rows.select("id", "text").where("id IS NOT NULL"), percent)
-            .groupBy("id").agg(F.collect_set("line").alias("gone")))
+    gone = stored(repeated_lines(rows.select("id", "text").where("id IS NOT NULL"), percent)
+                  .groupBy("id").agg(F.collect_set("line").alias("gone")))
     done = (rows.join(gone, "id", "left").withColumn("all", F.split("text", "\n"))
             .withColumn("n_lines", F.coalesce(F.size("all"), F.lit(0)))
             .withColumn("n_lines", F.greatest("n_lines", F.lit(0)))

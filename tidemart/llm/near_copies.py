@@ -97,9 +97,11 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets have a similarity of ``percent`` or more."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    together = ends.join(sets, "id").groupBy("a", "b").agg(F.collect_list("s").alias("s"))
-    common = F.size(F.array_intersect(F.col("s")[0], F.col("s")[1]))
-    union = F.size(F.col("s")[0]) + F.size(F.col("s")[1]) - common
+    # A set of both ends: rows that repeat an id bring the same entry twice.
+    together = ends.join(sets, "id").groupBy("a", "b").agg(F.collect_set(F.struct("id", "s")).alias("s"))
+    one, other = F.col("s")[0]["s"], F.col("s")[1]["s"]
+    common = F.size(F.array_intersect(one, other))
+    union = F.size(one) + F.size(other) - common
     return together.where(F.size("s") > 1).where(100 * common >= percent * union).select("a", "b")
 
 
