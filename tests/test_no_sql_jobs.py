@@ -10,7 +10,9 @@ import regex
 from pyspark.sql import functions as F
 
 from support import data_dir
-from tidemart.plans import capture, search, sales, visitors
+from tidemart.functions.images import text
+from tidemart.operators.cdc import dimension_history
+from tidemart.plans import capture, cdc, search, sales, visitors
 from tidemart.plans.clicks import ClickFlow
 
 PY_TOKEN = regex.compile(r"\p{Han}|[\p{L}\p{Nd}--\p{Han}]+", regex.V1)
@@ -89,7 +91,6 @@ def test_change_capture_round_trip(spark):
 
 def test_capture_lag_matches_python(spark):
     import datetime as dt
-    from tidemart.plans import cdc
     base = data_dir("sf0.01")
     got = {(r.table_name, r.dt): r for r in cdc.capture_lag_by_table(spark, base).collect()}
     lags = {}
@@ -98,7 +99,8 @@ def test_capture_lag_matches_python(spark):
         if env.get("type") not in ("insert", "update"):
             continue
         data = env.get("data") or {}
-        text = (data.get("operate_time") if env["type"] == "update" else None) or data.get("create_time")
+        changed = "callback_time" if env["tableName"] == "payment_info" else "operate_time"
+        text = data.get(changed if env["type"] == "update" else "create_time")
         try:
             local = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
         except (TypeError, ValueError):
@@ -112,3 +114,40 @@ def test_capture_lag_matches_python(spark):
         xs.sort()
         assert got[k].changes == len(xs) and got[k].max_lag_ms == xs[-1]
         assert xs[0] <= got[k].p50_lag_ms <= xs[-1] and got[k].p50_lag_ms <= got[k].p95_lag_ms
+
+
+def test_payment_updates_lag_behind_their_callback(spark, tmp_path):
+    # Made-up payments: created at 10:00, called back at 10:05, captured a second later.
+    row = {"id": "1", "create_time": "2026-03-02 10:00:00", "callback_time": "2026-03-02 10:05:00"}
+    unpaid = {**row, "callback_time": None}
+    at = "2026-03-02T02:05:01Z"
+    values = [json.dumps({"database": "shop", "tableName": "payment_info", "type": "update", "data": d, "before": {}})
+              for d in (row, unpaid)]
+    (spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+     .withColumn("captured_at", F.to_timestamp(F.lit(at))).write.parquet(f"{tmp_path}/db_change_log.parquet"))
+    [found] = cdc.capture_lag_by_table(spark, str(tmp_path)).collect()
+    assert (found.changes, found.max_lag_ms) == (1, 1000)
+
+
+def test_dimension_history_opens_and_closes_versions(spark):
+    snapshot = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "id long, name string")
+    log = [(1, "update", {"id": "1", "name": "Ann"}, {}), (2, "update", {"id": "1", "name": "Anna"}, {}),
+           (3, "delete", {}, {"id": "1"}), (4, "insert", {"id": "1", "name": "Anna"}, {}),
+           (5, "delete", {}, {"id": "3"}), (6, "insert", {"id": "3"}, {})]
+    changes = spark.createDataFrame(log, "seq long, type string, data map<string,string>, before map<string,string>") \
+        .withColumns({"table_name": F.lit("people"), "captured_at": F.timestamp_seconds("seq")})
+    found = dimension_history(snapshot, changes, "people", {"name": text("name")}).collect()
+    assert {(r.id, r.from_seq, r.to_seq, r.name) for r in found} == {
+        (1, None, 2, "Ann"), (1, 2, 3, "Anna"), (1, 4, None, "Anna"), (2, None, None, "Bo"), (3, 6, None, None)}
+    assert all((r.valid_to is None) == (r.to_seq is None) for r in found)
+
+
+def test_device_retention_matches_python(spark):
+    base = data_dir("sf0.01")
+    days = {}
+    for r in ClickFlow(spark, base).pages.select("mid", "dt").collect():
+        days.setdefault(r.mid, set()).add(r.dt)
+    expected = Counter((min(d), (x - min(d)).days) for d in days.values() for x in d)
+    found = visitors.device_retention(spark, base).collect()
+    assert {(r.cohort_dt, r.day_n): r.devices for r in found} == expected
+    assert all(r.rate == r.devices / expected[r.cohort_dt, 0] for r in found)

@@ -3,14 +3,14 @@ Rules and rows here are made up for the tests."""
 
 import datetime as dt
 
-from tidemart.sinks.tables import append_by_day, ensure_dimension_tables
+from tidemart.sinks.tables import replace_days, ensure_dimension_tables
 
 
-def test_append_by_day_rerun_replaces_days(spark, tmp_path):
+def test_replace_days_rerun_replaces_days(spark, tmp_path):
     path = str(tmp_path / "stats")
     df = spark.createDataFrame([(dt.date(2026, 3, 2), 1), (dt.date(2026, 3, 3), 2)], "dt date, v int")
-    append_by_day(df, path)
-    append_by_day(df.where("v = 2"), path)
+    replace_days(df, path)
+    replace_days(df.where("v = 2"), path)
     assert sorted(r.v for r in spark.read.parquet(path).collect()) == [1, 2]
 
 

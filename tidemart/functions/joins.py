@@ -1,35 +1,10 @@
-"""Join helpers: size-checked broadcast and in-force intervals of versions."""
+"""In-force intervals of versions, for as-of joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sides up to this many rows are broadcast; anything larger is left to a
-# shuffle join (and to adaptive execution, which may still broadcast a side
-# whose measured size turns out small).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
-    stored dimension tables it is meant for.
-    """
-    if df.isStreaming:
-        return df
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
-
-
-# Outcome of size checks by application and plan, so a dimension read by
-# several lookups is counted once per application.
-_SMALL: dict[tuple[str, int, int], bool] = {}
-
-
 def in_force_intervals(versions: DataFrame, keys: list[str], seq: str = "seq",
                        at: str = "captured_at") -> DataFrame:
     """Add ``valid_from`` / ``valid_to`` so that a version is in force at time t

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.images import date_, local_time, long_, money, text
-from tidemart.functions.joins import broadcast_if_small, in_force_at, in_force_intervals
+from tidemart.functions.joins import in_force_at, in_force_intervals
 from tidemart.functions.time import local_date, local_hour
 
 LINE_WINDOW_MS = 5_000          # a line joins its order within +-5 s, ends included
@@ -155,8 +155,7 @@ def dim_versions(changes: DataFrame, table: str, fields: dict[str, Column]) -> D
 
 
 def as_of_lookup(facts: DataFrame, key: str, at: str, versions: DataFrame,
-                 snapshot: DataFrame, fields: list[str], prefix: str,
-                 broadcast_snapshot: bool = True) -> DataFrame:
+                 snapshot: DataFrame, fields: list[str], prefix: str) -> DataFrame:
     """Add ``prefix + field`` for each field: the key's latest version (by seq)
     captured no later than the fact's ``at``; else the snapshot row; else null.
 
@@ -168,8 +167,6 @@ def as_of_lookup(facts: DataFrame, key: str, at: str, versions: DataFrame,
         F.col("id").alias("_v_id"), "valid_from", "valid_to", F.lit(True).alias("_v_hit"),
         *[F.col(f).alias(f"_v_{f}") for f in fields])
     s = snapshot.select(F.col("id").alias("_s_id"), *[F.col(f).alias(f"_s_{f}") for f in fields])
-    if broadcast_snapshot:
-        s = broadcast_if_small(s)
     out = facts.join(v, (F.col(key) == F.col("_v_id")) & in_force_at(F.col(at)), "left")
     out = out.join(s, F.col(key) == F.col("_s_id"), "left")
     for f in fields:
@@ -179,12 +176,9 @@ def as_of_lookup(facts: DataFrame, key: str, at: str, versions: DataFrame,
                     *[f"_v_{f}" for f in fields], *[f"_s_{f}" for f in fields])
 
 
-def lookup(facts: DataFrame, key: str, dim: DataFrame, mapping: dict[str, str],
-           broadcast: bool = True) -> DataFrame:
+def lookup(facts: DataFrame, key: str, dim: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Left join of a stored dimension by ``id``: ``mapping`` is dim column -> output name."""
     d = dim.select(F.col("id").alias(f"_{key}_id"), *[F.col(c).alias(o) for c, o in mapping.items()])
-    if broadcast:
-        d = broadcast_if_small(d)
     return facts.join(d, F.col(key) == F.col(f"_{key}_id"), "left").drop(f"_{key}_id")
 
 
@@ -215,7 +209,7 @@ def enrich_order_lines(joined: DataFrame, changes: DataFrame, users: DataFrame,
     out = as_of_lookup(joined, "user_id", "captured_at",
                        dim_versions(changes, "user_info", user_fields()),
                        users.select("id", "gender", "birthday"),
-                       ["gender", "birthday"], "_u_", broadcast_snapshot=False)
+                       ["gender", "birthday"], "_u_")
     out = out.withColumn("user_age", F.expr("datediff(create_date, _u_birthday) div 365").cast("int")) \
         .withColumnRenamed("_u_gender", "user_gender").drop("_u_birthday")
     out = lookup(out, "province_id", provinces, {

@@ -71,18 +71,16 @@ def dim_lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("data")["id"].try_cast("bigint").alias("id"))
     users = f.dim(T.DIM_USER).select("id").unionByName(new_users).distinct()
     skus = f.dim(T.DIM_SKU).select(F.col("id").alias("sku_id"), "spu_id", "tm_id", "category3_id")
-    with_sku = joined.join(O.broadcast_if_small(skus), "sku_id", "inner")
+    with_sku = joined.join(skus, "sku_id", "inner")
 
-    def misses(df: DataFrame, key: str, dim: DataFrame, label: str, broadcast: bool = True) -> DataFrame:
+    def misses(df: DataFrame, key: str, dim: DataFrame, label: str) -> DataFrame:
         ids = dim.select(F.col("id").alias(key))
-        if broadcast:
-            ids = O.broadcast_if_small(ids)
         return (df.where(F.col(key).isNotNull()).join(ids, key, "left_anti")
                 .groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("lines"))
                 .select(F.lit(label).alias("dim"), "key", "lines"))
 
     parts = [
-        misses(joined, "user_id", users, "user", broadcast=False),
+        misses(joined, "user_id", users, "user"),
         misses(joined, "province_id", f.dim(T.DIM_PROVINCE), "province"),
         misses(joined, "sku_id", f.dim(T.DIM_SKU), "sku"),
         misses(with_sku, "spu_id", f.dim(T.DIM_SPU), "spu"),

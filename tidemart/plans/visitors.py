@@ -3,13 +3,15 @@ curve, per-channel rates and approximate device counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.time import local_hour
 from tidemart.operators import reports as R
 from tidemart.operators import stats as S
 from tidemart.plans.clicks import ClickFlow
+from tidemart.plans.common import log_lines
+from tidemart.sources.logs import page_records
 
 VISITOR_COLUMNS = ["stt", "edt", "dt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_ct", "sv_ct",
                    "uj_ct", "dur_sum", "ts"]
@@ -93,3 +95,17 @@ def approx_daily_unique_devices(spark: SparkSession, base_dir: str) -> DataFrame
     (HyperLogLog++, 1% target error) - constant memory per group."""
     pages = ClickFlow(spark, base_dir).valid.where((F.col("kind") == "page") & F.col("is_entry"))
     return pages.groupBy("dt", "ch").agg(F.approx_count_distinct("mid", 0.01).cast("double").alias("devices"))
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many devices first seen on a day come back on each later day.
+
+    A device belongs to the day of its earliest page; ``day_n`` counts days from then.
+    """
+    seen = page_records(log_lines(spark, base_dir)).select("mid", "dt").distinct()
+    days = seen.groupBy("mid").agg(F.min("dt").alias("cohort_dt"), F.collect_set("dt").alias("days"))
+    counts = (days.select("cohort_dt", F.explode("days").alias("dt"))
+              .groupBy("cohort_dt", F.datediff("dt", "cohort_dt").alias("day_n")).agg(F.count("*").alias("devices")))
+    first = F.col("day_n") == 0
+    whole = F.max(F.when(first, F.col("devices"))).over(Window.partitionBy("cohort_dt"))
+    return counts.withColumn("cohort_devices", whole).withColumn("rate", F.col("devices") / F.col("cohort_devices"))

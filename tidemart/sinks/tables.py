@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def append_by_day(df: DataFrame, path: str) -> None:
-    """Append summary rows to a day-partitioned table.  Overwriting only the
-    days present (dynamic partition overwrite) makes a re-run of the same
-    days replace rather than duplicate them."""
+def replace_days(df: DataFrame, path: str) -> None:
+    """Write whole days of a summary to its day-partitioned table.  The days in
+    ``df`` replace what the table holds of them; other days stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(path))
 

@@ -19,26 +19,3 @@ DIM_USER = "dim_user_info"
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``<base_dir>/<name>.parquet`` as a DataFrame (filters and columns push down)."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Spread an input that scans into fewer partitions than there are cores.
-
-    Raw topics are parsed row by row (JSON), which is CPU-bound; a small file
-    written as one row group would otherwise be parsed by a single task.
-    Large inputs already scan into many splits and are left untouched, so
-    this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing the unique arrival position spreads rows evenly without the
-        # local sort a round-robin split needs to stay deterministic.
-        return df.repartition(cores, key)
-    return df
-
-
-def read_topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A raw topic table, spread for parsing when it is small (see :func:`spread`)."""
-    return spread(read_table(spark, base_dir, name))

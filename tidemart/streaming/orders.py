@@ -72,8 +72,7 @@ def enrich_as_of(batch: DataFrame, d: dict[str, DataFrame], versions: DataFrame)
         return v.select(F.col("pk").try_cast("bigint").alias("id"), "seq", "captured_at",
                         *[c.alias(n) for n, c in fields.items()]).where(F.col("id").isNotNull())
     out = O.as_of_lookup(batch, "user_id", "captured_at", typed("user", O.user_fields()),
-                         d["user"].select("id", "gender", "birthday"), ["gender", "birthday"], "_u_",
-                         broadcast_snapshot=False)
+                         d["user"].select("id", "gender", "birthday"), ["gender", "birthday"], "_u_")
     out = out.withColumn("user_age", F.expr("datediff(create_date, _u_birthday) div 365").cast("int")) \
         .withColumnRenamed("_u_gender", "user_gender").drop("_u_birthday")
     out = O.lookup(out, "province_id", d["province"], {
@@ -110,8 +109,7 @@ def start_order_wide(changes: DataFrame, dims: dict[str, str], out: str, checkpo
             return
         wide = O.lookup(batch, "user_id", d["user"].select("id", F.col("gender").alias("user_gender"),
                                                            "birthday"), {"user_gender": "user_gender",
-                                                                         "birthday": "birthday"},
-                        broadcast=False)
+                                                                         "birthday": "birthday"})
         wide = wide.withColumn("user_age", F.expr("datediff(create_date, birthday) div 365").cast("int")) \
             .drop("birthday")
         wide = O.lookup(wide, "province_id", d["province"], {"name": "province_name", "area_code": "province_area_code",
