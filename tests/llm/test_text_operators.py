@@ -72,7 +72,7 @@ def test_lines_equal_brute_force(docs, texts):
         stay = []
         for line in (t or "").split("\n"):
             w = lowered(line)
-            s = {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+            s = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
             if not any(100 * len(s & e) >= 80 * len(s | e) for e in earlier if s):
                 stay.append(line)
             earlier.append(s)

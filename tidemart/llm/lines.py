@@ -1,6 +1,6 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its five-word shingles.  Shingles are ordered by how rare they
+A line is the set of its five-word shingles; a shorter one is a single shingle.  Shingles are ordered by how rare they
 are in the corpus, and two lines can only be similar if they share one of their
 rarest few (the prefix) at fitting places and have fitting sizes.  A bitmap of each
 line bounds how many shingles two lines differ by, which rules out most other pairs
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm.near_copies import confirmed, full_sets
-from tidemart.llm.shingles import mixed, shingles, text_pieces, word_hashes
+from tidemart.llm.shingles import mixed, shingles, short_shingles, text_pieces, word_hashes
 from tidemart.llm.storage import packed, stored, unpacked
 
 WORDS = 5
@@ -27,18 +27,20 @@ COUNTERS = 1 << 16
 
 
 def _line_shingles(texts: pa.Array):
-    """``(text number, line number, shingles, their line)`` of the lines with five words or more."""
+    """``(text number, line number, shingles, their line)`` of the lines that are not blank."""
     for first, last, data, offsets in text_pieces(texts):
         breaks = np.flatnonzero(data == 10) + 1
         starts = np.union1d(offsets[:-1], breaks[breaks < len(data)]) if len(data) else offsets[:1]
         doc = np.searchsorted(offsets, starts, side="right") - 1
         number = np.arange(len(starts)) - np.searchsorted(starts, offsets)[doc]
         words, at = word_hashes(data, np.append(starts, len(data)))
-        if len(words) < WORDS:
-            continue
-        line = np.repeat(np.arange(len(starts)), np.diff(at))
-        inside = line[:-WORDS + 1] == line[WORDS - 1:]
-        yield first + doc, number, shingles(words, WORDS)[inside], line[:-WORDS + 1][inside]
+        line, found = short_shingles(words, at, WORDS)
+        if len(words) >= WORDS:
+            of = np.repeat(np.arange(len(starts)), np.diff(at))
+            inside = of[:-WORDS + 1] == of[WORDS - 1:]
+            line = np.r_[line, of[:-WORDS + 1][inside]]
+            found = np.r_[found, shingles(words, WORDS)[inside]]
+        yield first + doc, number, found, line
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -61,7 +63,8 @@ def line_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
     """Every line's place (``id``, ``line``), set hash, set size, bitmap and rarest shingles, rarest first.
 
     Each shingle flips one of the 128 bits of ``low`` and ``high``, so the bits in which two
-    lines differ are never more than the shingles in which they do.
+    lines differ are never more than the shingles in which they do.  Sets so small that one
+    shingle more or less is too much resemble only equal ones and get no prefix.
     """
     # The counter's rank stands above the hash, so that numbers sort as rarity does.
     rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64) << np.uint64(47)
@@ -81,7 +84,7 @@ def line_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
                 whole = np.add.reduceat(mixed(found), begin)
                 flip, upper = np.uint64(1) << (found & np.uint64(63)), (found & np.uint64(64)) > 0
                 low, high = (np.bitwise_xor.reduceat(np.where(half, flip, np.uint64(0)), begin) for half in (~upper, upper))
-                prefix = size - -(-size * percent // 100) + 1
+                prefix = np.where(100 * size < percent * (size + 1), 0, size - -(-size * percent // 100) + 1)
                 keep = np.arange(len(line)) - np.repeat(begin, size) < np.repeat(prefix, size)
                 at = line[begin]
                 offsets = pa.array(np.r_[0, np.cumsum(prefix)].astype(np.int32))
@@ -112,6 +115,8 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     first = lines.groupBy("whole", "size").agg(F.min(place).alias("first"))
     equal = (lines.join(first, ["whole", "size"]).where(place > F.col("first")).select("id", "line"))
 
+    # Lines without a prefix have met all that they resemble.
+    lines = lines.where(F.size("prefix") > 0)
     ones = lines.join(first.select("first.*"), ["id", "line"], "left_semi")
     tokens = ones.select("id", "line", "size", F.posexplode("prefix").alias("pos", "token"))
     group = Window.partitionBy("token")
@@ -145,10 +150,10 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """Replace the text by its lines that no earlier line resembles; add ``n_lines`` and ``n_removed``.
 
     Lines are similar if their sets of five-word shingles (lower-cased A-Z) are by
-    ``percent`` or more; earlier means a smaller id, then a smaller line number.  Lines
-    of fewer words always stay.  A null text stays null and has no lines; documents with
-    a null id stay as they are; rows that repeat an id count as one document; an empty
-    table stays empty.
+    ``percent`` or more; a line of fewer words is one shingle, so only its repeats go.
+    Earlier means a smaller id, then a smaller line number.  Blank lines always stay.  A
+    null text stays null and has no lines; documents with a null id stay as they are; rows
+    that repeat an id count as one document; an empty table stays empty.
     """
     names = carried or docs.columns
     rows = packed(docs, carried, id=F.col(id).cast("long"), text=F.col(text).cast("string"))

@@ -93,6 +93,18 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
+def short_shingles(words: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts of fewer than ``n`` words, but not none, and the one shingle of each, as :func:`shingles` makes it."""
+    count = np.diff(at)
+    text = np.flatnonzero((count > 0) & (count < n))
+    count, start = count[text], at[text]
+    out = count.astype(np.uint64)
+    for i in range(n - 1):
+        more = count > i
+        out[more] = out[more] * _BASE + words[start[more] + i]
+    return text, mixed(out)
+
+
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text, lower-cased from A to Z."""
     for first, last, data, offsets in text_pieces(texts):
