@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.lines import remove_repeated_lines
-from tidemart.llm.mixing import mix_sources, text_quality, word_count
+from tidemart.llm.mixing import mix_sources, with_quality, word_count
 from tidemart.llm.near_copies import near_copies
 from tidemart.llm.packing import pack_pieces, vocabulary_path, token_pieces
 from tidemart.llm.quality import judge_documents
@@ -31,7 +31,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or drop documents so that sources meet their target weights."""
-    mixed = mix_sources(docs, F.col("doc_id"), F.col("source"), word_count(F.col("text")), text_quality(F.col("text")))
+    mixed = mix_sources(with_quality(docs, F.col("text")), F.col("doc_id"), F.col("source"), word_count(F.col("text")),
+                        F.col("quality"))
     return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(docs.columns))
 

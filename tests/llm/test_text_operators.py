@@ -143,6 +143,15 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         assert sum(r.size * r.copies for r in rows if r.source == source) == pytest.approx(target, abs=3)
 
 
+def test_quality_weight_reads_the_whole_text(spark):
+    # Made-up texts that all end alike.
+    plain = " ".join(f"word{i}" for i in range(80))
+    rows = [(0, plain), (1, "buy it now " * 30 + plain), (2, plain.replace(" ", " # ")), (3, "same\n" * 40 + plain)]
+    docs = spark.createDataFrame([(i, text + " The end.") for i, text in rows], "doc_id long, text string")
+    weight = {r.doc_id: r.quality for r in mixing.with_quality(docs, F.col("text")).collect()}
+    assert weight[0] == 1 and max(weight[i] for i in (1, 2, 3)) < 0.8
+
+
 def test_licences(spark, docs):
     known = spark.createDataFrame(licences.NOTICES, "licence string, notice string")
     found = licences.scan_licences(docs, known).collect()

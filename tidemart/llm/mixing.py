@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemart.llm.quality import COUNTS, text_counts
 from tidemart.llm.storage import packed, stored, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,10 +25,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def text_quality(text: Column) -> Column:
-    """Weight 1 for a text that ends like a sentence, else one half."""
+def with_quality(docs: DataFrame, text: Column) -> DataFrame:
+    """Add ``quality``, a weight from 0 to 1 by the whole text.
+
+    It is the share of words outside repeated passages, less for symbols and copied lines
+    among the words, and half of that for a text that does not end like a sentence.
+    """
+    n = F.greatest(F.col("n_words"), F.lit(1))
     ends = F.rtrim(F.substring(text, -8, 8)).rlike(r"""[.!?…。]["'”»)]*$""")
-    return F.when(ends, F.lit(1.0)).otherwise(F.lit(0.5))
+    clean = (1 - F.col("n_repeat_words") / n) / (1 + 10 * (F.col("n_symbols") + F.col("n_dup_lines")) / n)
+    return text_counts(docs, text).withColumn("quality", clean * F.when(ends, 1.0).otherwise(0.5)).drop(*COUNTS)
 
 
 def _source_key(source: Column) -> Column:
@@ -108,8 +115,8 @@ def mix_sources(docs: DataFrame, id: Column, source: Column, size: Column, quali
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes; sizes are words."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    lean = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words"),
-                              text_quality(F.col("text")).alias("quality")))
+    lean = stored(with_quality(docs, F.col("text")).select("doc_id", "source", word_count(F.col("text")).alias("words"),
+                                                           "quality"))
     mixed = mix_sources(lean, F.col("doc_id"), F.col("source"), F.col("words"), F.col("quality"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "copies")
