@@ -158,6 +158,24 @@ def test_licences(spark, docs):
     assert [(r.text[:8], r.licence, r.containment) for r in found] == [("Licensed", "Apache-2.0", 1.0)]
 
 
+def test_usual_licence_wordings(spark):
+    # Made-up sentences around usual notices.
+    gnu = ("modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the "
+           "License, or (at your option) any later version. It comes without any warranty.")
+    full = dict(row for row in licences.NOTICES if len(row[1]) > 600)
+    wanted = [("MIT", "Our tool is licensed under the MIT License and costs nothing."),
+              ("Apache-2.0", "You may use all of it under the terms of the Apache License 2.0 if you like."),
+              ("GPL-2.0", gnu.format("General Public License", "2")), ("GPL-3.0", gnu.format("General Public License", "3")),
+              ("LGPL-2.1", gnu.format("Lesser General Public License", "2.1")),
+              ("AGPL-3.0", gnu.format("Affero General Public License", "3")),
+              ("CC-BY-4.0", "The pictures are shared under a Creative Commons Attribution 4.0 International License."),
+              *[(name, "Copyright 2020 Some Person\n" + text.replace(" without ", " with no ", 1)) for name, text in full.items()]]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wanted)], "doc_id long, text string")
+    known = spark.createDataFrame(licences.NOTICES, "licence string, notice string")
+    found = {(r.doc_id, r.licence) for r in licences.scan_licences(docs, known).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(wanted)}
+
+
 @pytest.mark.parametrize("apply", [
     near_copies.near_copies, repeats.remove_repeats, lines.remove_repeated_lines, quality.judge_documents,
     lambda d: sharding.shard_by_size(d, F.length("text"), F.col("text"), 3),

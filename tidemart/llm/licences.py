@@ -3,7 +3,8 @@
 Every text is cut into overlapping windows of four five-word shingles.  A window's
 minimum under each of 24 orders is a band of its own; windows that agree with a
 template on any band retrieve it, and the share of the template's shingles that stand
-around the window decides.
+around the window decides.  Related licences share much of their wording, so a notice
+counts only if no better one has all that was found of it.
 """
 
 from __future__ import annotations
@@ -11,24 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.llm.notices import usual_notices
 from tidemart.llm.storage import packed, stored, unpacked
 
-# Usual wording of notices, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-]
+NOTICES = usual_notices()
 CONTAINED = 0.8
 WINDOW, STEP = 4, 2
 # A notice of one shingle is in two windows of four: it is missed with a chance of
 # (3/4)^48, or one in a million.  Longer notices share more windows.
+# Of long texts about as many minima are looked up as ``MARKED`` shingles have.
+MARKED = 64
 BANDS = [(i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(1, 25)]
 
 
@@ -60,28 +53,41 @@ def scan_licences(docs: DataFrame, templates: DataFrame, text: str = "text", con
 
     ``templates`` has ``licence`` and ``notice``, of five words or more; it must be small
     enough to broadcast.  Adds ``licence``, ``containment`` (the best of its notices: the share
-    of shingles found) and ``word`` (near which word, the first place).  Null and short
+    of shingles found) and ``word`` (near which word, the first place).  A licence is left out
+    if all that was found of it belongs to a longer or closer notice of another.  Null and short
     texts have no licence; repeated rows are found once; an empty table gives no rows.
     """
-    known = stored(with_shingles(templates.distinct(), "notice").where(F.size("h") > 0))
+    # Filtered after it is stored: a filter moved below the shingles would split a text once for each word.
+    known = stored(with_shingles(templates.distinct(), "notice")).where(F.size("h") > 0)
     known = known.select("licence", F.xxhash64("licence", "notice").alias("t"), F.array_distinct("h").alias("all"), "h")
-    marks = minima(known.select("t", windows(1).alias("x")), "t").distinct()
+    marks = minima(known.select(F.struct("t", F.size("all").alias("n")).alias("t"), windows(1).alias("x")), "t").distinct()
+    marks = marks.where(F.expr(f"pmod(xxhash64(m), greatest(t.n div {MARKED}, 1)) = 0")).select("t.t", "t.n", "m")
 
     names = carried or docs.columns
     rows = packed(docs, carried, text=F.col(text).cast("string"))
     rows = rows.withColumn("k", F.xxhash64("row", "text"))
     cut = with_shingles(rows, "text").select("k", windows(STEP).alias("x")).select("k", "x.at", "x")
-    found = stored(minima(cut, "k", "at").join(F.broadcast(marks), "m").select("k", "at", "t").distinct())
+    # A long notice is compared once for each stretch of its own length, not at every place.
+    stretch = F.when(F.col("n") > MARKED, F.col("n")).otherwise(1)
+    found = stored(minima(cut, "k", "at").join(F.broadcast(marks), "m")
+                   .select("k", "t", "at", stretch.alias("step"), F.floor(F.col("at") / stretch).cast("int").alias("part"))
+                   .groupBy("k", "t", "step", "part").agg(F.min("at").alias("at")))
 
-    full = with_shingles(rows.join(found.groupBy("k").agg(F.collect_set(F.struct("at", "t")).alias("found")), "k"), "text")
+    full = with_shingles(rows.join(found.groupBy("k").agg(F.collect_set(F.struct("at", "t", "step", "part")).alias("found")), "k"), "text")
     full = full.select("row", "k", "h", F.explode("found").alias("f")).join(
         F.broadcast(known.select("t", "licence", "all")), F.col("f.t") == F.col("t"))
-    around = F.expr(f"slice(h, greatest(f.at - size(all), 0) + 1, 2 * size(all) + {WINDOW})")
-    share = F.size(F.array_intersect("all", around)) / F.size("all")
-    full = full.select("k", "row", "licence", share.alias("containment"), F.col("f.at").alias("word")).where(
-        F.col("containment") >= contained)
-    best = full.groupBy("k", "licence").agg(F.first("row").alias("row"), F.max("containment").alias("containment"),
-                                            F.min("word").alias("word"))
+    around = F.expr(f"slice(h, greatest(f.part * f.step - size(all), 0) + 1, 2 * size(all) + f.step + {WINDOW - 1})")
+    full = full.select("k", "row", "licence", "t", F.size("all").alias("n"), F.col("f.at").alias("word"),
+                       F.array_intersect("all", around).alias("has"))
+    full = full.where(F.size("has") >= contained * F.col("n"))
+    place = F.struct(F.size("has").alias("common"), (F.size("has") / F.col("n")).alias("containment"))
+    each = full.groupBy("k", "licence", "t").agg(F.first("row").alias("row"), F.max(place).alias("fit"),
+                                                 F.max_by("has", F.size("has")).alias("has"), F.min("word").alias("word"))
+    each = each.groupBy("k").agg(F.first("row").alias("row"), F.collect_list(F.struct("licence", "fit", "has", "word")).alias("all"))
+    each = each.select("k", "row", F.explode(F.expr("""filter(all, x -> NOT exists(all, y -> y.licence != x.licence
+        AND y.fit > x.fit AND size(array_except(x.has, y.has)) = 0))""")).alias("x"))
+    best = each.groupBy("k", "x.licence").agg(F.first("row").alias("row"), F.max("x.fit.containment").alias("containment"),
+                                              F.min("x.word").alias("word"))
     return unpacked(best, names, "licence", "containment", "word")
 
 
