@@ -37,3 +37,9 @@ def test_neighbours_recall_copies_and_unusable_vectors(spark):
         hits += len(set(np.lexsort((np.arange(3000), -near.round(12)))[:5]) & {r.vec_id for r in found if r.query_id == q})
     assert hits >= 0.9 * 5 * 60
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), lambda i: i > 0).collect() == []
+
+
+def test_each_vector_length_is_searched(spark):
+    rows = [(i, [1.0, float(i)] + [0.5] * (i % 2)) for i in range(12)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda id: id < 2, k=5).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(q, i) for q in (0, 1) for i in range(q + 2, 12, 2)}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -120,17 +121,23 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id: str = "vec_id", vector
 
     ``query_id``, ``rank`` from 1, the neighbour's id and ``score``; ties go to the
     smaller id.  Vectors that are null, zero or hold a null or non-finite component, and
-    rows without id, take no part, nor do vectors of another length than the first in
-    hash order.  Rows that repeat an id count once.  An empty table gives no rows.
+    rows without id, take no part.  Vectors are compared with those of their own length.
+    Rows that repeat an id count once.  An empty table gives no rows.
     """
     usable = stored(usable_vectors(vectors, id, vector))
+    lengths = sorted(r.n for r in usable.select(F.length("v").alias("n")).distinct().collect())
+    found = [_nearest_of_length(usable.where(F.length("v") == n), is_query, k, id, parts, probes) for n in lengths or [8]]
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(usable: DataFrame, is_query, k: int, id: str, parts: int, probes: int) -> DataFrame:
+    """What :func:`nearest` returns, for usable vectors of one length."""
     # Equal vectors are searched as one; more than k + 1 of them can't all be in a result.
     order = F.row_number().over(Window.partitionBy("key").orderBy("id"))
     kinds = (usable.groupBy("key", "id").agg(F.first("v").alias("v")).withColumn("at", order).where(F.col("at") <= k + 1)
              .groupBy("key").agg(F.first("v").alias("v"), F.sort_array(F.collect_list("id")).alias("ids")))
     sample = [r.v for r in kinds.orderBy("key").limit(SAMPLE).select("v").collect()]
-    sample = np.array([np.frombuffer(v) for v in sample if len(v) == len(sample[0])])
-    width = sample.shape[1] * 8 if len(sample) else 8
+    sample = np.array([np.frombuffer(v) for v in sample])
     w, b = fit_router(sample, parts) if len(sample) else (np.zeros((1, 1)), np.zeros(1))
 
     def routed(several: int):
@@ -144,10 +151,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id: str = "vec_id", vector
                     yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "parts"])
         return run
 
-    same = F.length("v") == width
-    index = stored(kinds.where(same).mapInArrow(routed(1), "key binary, v binary, ids array<long>, parts array<int>")
+    index = stored(kinds.mapInArrow(routed(1), "key binary, v binary, ids array<long>, parts array<int>")
                    .select("key", "v", "ids", F.col("parts")[0].alias("part")))
-    wanted = usable.where(is_query(F.col("id"))).where(same)
+    wanted = usable.where(is_query(F.col("id")))
     asked = stored(wanted.groupBy("key").agg(F.first("v").alias("v"))
                    .mapInArrow(routed(probes), "key binary, v binary, parts array<int>")
                    .select("key", "v", F.explode("parts").alias("part")))
