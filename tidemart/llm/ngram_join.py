@@ -53,7 +53,7 @@ def rarest_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: in
 
     Each shingle flips one bit, so two sets differ by as many shingles as bits, or more.
     """
-    # The counter's rank stands above the rest of the hash, so that numbers sort as rarity does.
+    # The counter's rank stands above the rest of the hash, so that numbers sort as rarity does; none is negative.
     top, low = np.uint64(64 - COUNTER_BITS), np.uint64(COUNTER_BITS)
     rank = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint32)
 
@@ -61,7 +61,7 @@ def rarest_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: in
         for batch in batches:
             rows = []
             for s in shingle_sets(batch.column("text"), words):
-                first = rank[(s % np.uint64(len(rank))).astype(np.int64)].astype(np.uint64) << top | s >> low
+                first = (rank[(s % np.uint64(len(rank))).astype(np.int64)].astype(np.uint64) << top | s >> low) >> np.uint64(1)
                 length = len(s) - -(-len(s) * percent // 100) + 1 if len(s) else 0
                 odd = np.bincount((mixed(s) & np.uint64(64 * BITMAP_NUMBERS - 1)).astype(np.int64),
                                   minlength=64 * BITMAP_NUMBERS) & 1
@@ -86,13 +86,22 @@ def _differing_bits(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP_NUMBERS)), F.lit(0))
 
 
+def _most_in_common(a: str, b: str) -> Column:
+    """What two sets share of the prefixes, as far as both reach, and all of the smaller rest."""
+    one, other = F.col(f"{a}.prefix"), F.col(f"{b}.prefix")
+    reach = F.least(F.element_at(one, -1), F.element_at(other, -1))
+    rest = lambda side, prefix: F.col(f"{side}.n_shingles") - F.size(F.filter(prefix, lambda token: token <= reach))
+    return F.size(F.array_intersect(one, other)) + F.least(rest(a, one), rest(b, other))
+
+
 def possible_pairs(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that sizes and bitmaps don't rule out."""
-    one, other = (members.select(F.col("id").alias(end), F.struct("n_shingles", "bits").alias(side))
+    """The ``pairs`` (``a``, ``b``) that sizes, bitmaps and whole prefixes don't rule out."""
+    one, other = (members.select(F.col("id").alias(end), F.struct("n_shingles", "bits", "prefix").alias(side))
                   for end, side in (("a", "one"), ("b", "other")))
+    n, m = F.col("one.n_shingles"), F.col("other.n_shingles")
     return (pairs.join(one, "a").join(other, "b")
-            .where(_may_be_similar(_differing_bits("one", "other"), F.col("one.n_shingles"), F.col("other.n_shingles"), percent))
-            .select("a", "b"))
+            .where(_may_be_similar(_differing_bits("one", "other"), n, m, percent)
+                   & ((100 + percent) * _most_in_common("one", "other") >= percent * (n + m))).select("a", "b"))
 
 
 def pairs_of_groups(members: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -130,7 +139,7 @@ def linked_groups(docs: DataFrame, ones: DataFrame, words: int, percent: int) ->
     tokens = stored(tokens.join(several, "token", "left_semi"))
     # Equal hashes of different groups only make a larger group, which loses no pair.
     own = tokens.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("shared"))
-    members = stored(ones.join(own, "id").select("id", "n_shingles", "bits", F.xxhash64("n_shingles", "shared").alias("group")))
+    members = stored(ones.join(own, "id").select("id", "n_shingles", "bits", "prefix", F.xxhash64("n_shingles", "shared").alias("group")))
 
     edges = docs.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(LEADER_ROUNDS + 1):
@@ -138,10 +147,10 @@ def linked_groups(docs: DataFrame, ones: DataFrame, words: int, percent: int) ->
         rooted = lambda df: df.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         if turn < LEADER_ROUNDS:
             placed = rooted(tokens).select(F.col("token").alias("bucket"), "id", "root")
-            pairs = possible_pairs(pairs_with_leaders(placed).distinct(), members, percent)
+            pairs = pairs_with_leaders(placed).distinct()
         else:
-            pairs = pairs_of_groups(rooted(members), tokens, percent)
-        pairs = stored(pairs)
+            pairs = pairs_of_groups(rooted(members.drop("prefix")), tokens, percent)
+        pairs = stored(possible_pairs(pairs, members, percent))
         ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         new = stored(confirmed(pairs, full_sets(docs.join(ends, "id", "left_semi"), words), percent))
         if not new.isEmpty():
