@@ -96,12 +96,17 @@ def _most_in_common(a: str, b: str) -> Column:
 
 def possible_pairs(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that sizes, bitmaps and whole prefixes don't rule out."""
-    one, other = (members.select(F.col("id").alias(end), F.struct("n_shingles", "bits", "prefix").alias(side))
-                  for end, side in (("a", "one"), ("b", "other")))
+
+    def with_ends(pairs: DataFrame, *columns: str) -> DataFrame:
+        one, other = (members.select(F.col("id").alias(end), F.struct("n_shingles", *columns).alias(side))
+                      for end, side in (("a", "one"), ("b", "other")))
+        return pairs.join(one, "a").join(other, "b")
+
     n, m = F.col("one.n_shingles"), F.col("other.n_shingles")
-    return (pairs.join(one, "a").join(other, "b")
-            .where(_may_be_similar(_differing_bits("one", "other"), n, m, percent)
-                   & ((100 + percent) * _most_in_common("one", "other") >= percent * (n + m))).select("a", "b"))
+    pairs = with_ends(pairs, "bits").where(_may_be_similar(_differing_bits("one", "other"), n, m, percent)).select("a", "b")
+    # Prefixes are long, so few pairs should carry them.
+    return (with_ends(pairs, "prefix").where((100 + percent) * _most_in_common("one", "other") >= percent * (n + m))
+            .select("a", "b"))
 
 
 def pairs_of_groups(members: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -111,12 +116,15 @@ def pairs_of_groups(members: DataFrame, tokens: DataFrame, percent: int) -> Data
     or some members have: a bit that all of one group and none of the other have differs for
     each of their pairs.  Groups that lie in one component (``root``) as a whole don't meet.
     """
-    numbers = range(BITMAP_NUMBERS)
+    # Halves of a bitmap laid over each other still differ by no more bits than the sets by shingles.
+    numbers = range(BITMAP_NUMBERS // 2)
+    folded = [F.col("bits")[i].bitwiseXOR(F.col("bits")[i + BITMAP_NUMBERS // 2]) for i in numbers]
     groups = members.groupBy("group").agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("root").alias("from"), F.max("root").alias("to"),
-        F.array(*[F.bit_and(F.col("bits")[i]) for i in numbers]).alias("all"),
-        F.array(*[F.bit_or(F.col("bits")[i]) for i in numbers]).alias("any"))
-    placed = tokens.join(members.select("id", "group"), "id").select("token", "group").distinct().join(groups, "group")
+        F.array(*[F.bit_and(b) for b in folded]).alias("all"), F.array(*[F.bit_or(b) for b in folded]).alias("any"))
+    placed = tokens.join(members.select("id", "group", "root"), "id")
+    apart = placed.groupBy("token").agg((F.min("root") != F.max("root")).alias("apart")).where("apart")
+    placed = placed.join(apart, "token", "left_semi").select("token", "group").distinct().join(groups, "group")
     a, b = placed.alias("a"), placed.alias("b")
     sure = sum((F.bit_count(F.col("a.all")[i].bitwiseAND(F.bitwise_not(F.col("b.any")[i])).bitwiseOR(
         F.col("b.all")[i].bitwiseAND(F.bitwise_not(F.col("a.any")[i])))) for i in numbers), F.lit(0))
