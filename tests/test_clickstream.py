@@ -54,12 +54,17 @@ def test_quarantine_keeps_bad_lines_verbatim(spark):
 def test_only_one_whole_object_is_a_line(spark):
     whole = line("a", T0, displays=[{"item": "1", "order": 1}])
     # Deliberately broken: text or another object behind, cut short, single quotes.
-    bad = [whole + " xx", whole + whole, whole + "," + whole, whole[:-30], whole.replace('"', "'"), f"[{whole}]"]
+    bad = [whole + " xx", whole + "] x", whole + "],[1", whole + "]}", whole + whole, whole + "," + whole, whole[:-30], whole.replace('"', "'"), f"[{whole}]"]
     parsed = parse_log_lines(frame(spark, [whole, f" {whole} ", *bad]))
     assert [r.seq for r in parsed.where("valid").orderBy("seq").collect()] == [1, 2]
     assert [r.line for r in C.quarantine(parsed).orderBy("seq").collect()] == bad
 
 
+def test_lines_are_parsed_once(spark):
+    plan = parse_log_lines(frame(spark, [line("a", T0)])).where("valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_start_with_null_value_is_still_a_start(spark):
     parsed = parse_log_lines(frame(spark, ['{"common":{"mid":"a"},"ts":1,"start":null}']))
     assert parsed.select("kind").first().kind == "start"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 BOUNCE_TIMEOUT_MS = 10_000
+WINDOW_MS = 10_000
 # Width of the time slices a device's pages are ordered in.  Slicing bounds
 # the rows one window task sorts even for a device holding a large share of
 # all traffic; the first page of the following slice stitches slices together.
@@ -126,18 +127,16 @@ def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS,
     return inner.unionByName(tails).drop("_slice", "_next")
 
 
-def late_records(valid: DataFrame, allowance_ms: int = BOUNCE_TIMEOUT_MS,
-                 chunk: int = 1 << 20) -> DataFrame:
-    """Records whose ts is more than ``allowance_ms`` below the high mark: the
-    largest ts among records that arrived earlier (smaller seq), over all
-    devices.  Adds ``lag_ms``.
+def with_high_mark(records: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Add ``mark_ms``: the largest ts among records that arrived earlier
+    (smaller seq), over all devices; null for the first.
 
     A running maximum over the whole arrival order, computed in two levels so
     no task sees the whole input: ``seq`` is cut into chunks; each chunk's
     maximum is rolled up over earlier chunks (one row per chunk), and inside a
     chunk a running window adds the rows before.
     """
-    v = valid.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    v = records.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
     per_chunk = v.groupBy("_chunk").agg(F.max("ts_ms").alias("_chunk_max"))
     before = per_chunk.withColumn(
         "_prior_max", F.max("_chunk_max").over(
@@ -146,8 +145,20 @@ def late_records(valid: DataFrame, allowance_ms: int = BOUNCE_TIMEOUT_MS,
     v = v.withColumn("_run_max", F.max("ts_ms").over(in_chunk))
     # One row per chunk; adaptive execution broadcasts it once it sees the size.
     v = v.join(before.select("_chunk", "_prior_max"), "_chunk", "left")
-    mark = F.greatest(F.col("_run_max"), F.col("_prior_max"))
-    return (v.withColumn("lag_ms", mark - F.col("ts_ms"))
-            .where(F.col("lag_ms") > F.lit(allowance_ms))
-            .drop("_chunk", "_run_max", "_prior_max"))
+    return v.withColumn("mark_ms", F.greatest("_run_max", "_prior_max")).drop("_chunk", "_run_max", "_prior_max")
+
 
+def late_records(valid: DataFrame, allowance_ms: int = BOUNCE_TIMEOUT_MS,
+                 chunk: int = 1 << 20) -> DataFrame:
+    """Records whose ts is more than ``allowance_ms`` below the high mark of
+    :func:`with_high_mark`.  Adds ``lag_ms``."""
+    return (with_high_mark(valid, chunk).withColumn("lag_ms", F.col("mark_ms") - F.col("ts_ms"))
+            .where(F.col("lag_ms") > F.lit(allowance_ms)).drop("mark_ms"))
+
+
+def mark_late(pages: DataFrame, delay_ms: int = BOUNCE_TIMEOUT_MS, width_ms: int = WINDOW_MS) -> DataFrame:
+    """Add ``late_ms``: by how much the high mark had passed the end of a page's
+    window when the page arrived, from ``delay_ms`` on; null for pages in time."""
+    end = (F.floor(F.col("ts_ms") / F.lit(width_ms)) + 1) * width_ms
+    lag = F.col("mark_ms") - end
+    return with_high_mark(pages).withColumn("late_ms", F.when(lag >= delay_ms, lag)).drop("mark_ms")

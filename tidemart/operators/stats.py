@@ -86,6 +86,24 @@ def visitor_window_stats(pages: DataFrame, unique_visits: DataFrame, bounce_rows
     return window_bounds(g)
 
 
+def visitor_window_stats_in_time(pages: DataFrame, unique_visits: DataFrame, bounce_rows: DataFrame,
+                                 width: str = "10 seconds") -> DataFrame:
+    """:func:`visitor_window_stats` of the rows in time, with late ones counted aside.
+
+    Late rows have ``late_ms``; ``late_ct`` counts those of a window and ``max_lag_ms`` is
+    the largest.  A window that only late pages reach has a row too.
+    """
+    keys = [tumbling(F.col("ts"), width).alias("w")] + [F.col(k) for k in VISITOR_KEYS]
+    names = ["w", *VISITOR_KEYS]
+    in_time = [rows.where("late_ms IS NULL") for rows in (pages, unique_visits, bounce_rows)]
+    late = pages.where("late_ms IS NOT NULL").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("late_ct"), F.max("late_ms").alias("max_lag_ms"))
+    both = visitor_totals(*in_time, keys, names).drop("ts").unionByName(late, allowMissingColumns=True)
+    return window_bounds(both.groupBy(*names).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in [*VISITOR_MEASURES, "late_ct"]],
+        F.max("max_lag_ms").alias("max_lag_ms")))
+
+
 def visitor_measure_rows(pages: DataFrame, unique_visits: DataFrame, bounce_rows: DataFrame) -> DataFrame:
     """The three visitor measure streams as one row stream (page views,
     first visits, bounces), for a single windowed aggregation in a stream."""

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators import orders as O
-from tidemart.plans.common import OrderFlow
+from tidemart.operators import visits as V
+from tidemart.plans.common import OrderFlow, changes, log_lines
 from tidemart.sources import tables as T
+from tidemart.sources.logs import page_records
 
 SUM_TYPE = "decimal(20,2)"
 
@@ -118,3 +120,10 @@ def sales_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         .unionByName(ords, allowMissingColumns=True)
     return (allp.where(F.col("dt").isNotNull()).groupBy("dt")
             .agg(*[F.coalesce(F.sum(c), zero).cast(SUM_TYPE).alias(c) for c in cols]))
+
+
+def order_visit_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order with the app visit its buyer last made before ordering, to
+    credit sales to channels."""
+    orders = O.orders(changes(spark, base_dir)).select("order_id", "user_id", "total_amount", "create_time")
+    return V.last_visit_before(orders, page_records(log_lines(spark, base_dir)))

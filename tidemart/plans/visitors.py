@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemart.functions.lineage import materialize
 from tidemart.functions.time import local_hour
+from tidemart.operators import clickstream as C
 from tidemart.operators import reports as R
 from tidemart.operators import stats as S
+from tidemart.operators import visits as V
 from tidemart.plans.clicks import ClickFlow
 from tidemart.plans.common import log_lines
 from tidemart.sources.logs import page_records
@@ -30,6 +33,22 @@ def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return _visitor_stats(spark, base_dir, "10 seconds")
 
 
+def visitor_stats_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visitor summary as a stream emits it that waits 10 s past the end of a
+    window: pages that come later are counted aside, with their largest lag.
+    Which visit is a device's first, and what follows it, counts late pages too."""
+    flow = ClickFlow(spark, base_dir, with_displays=False)
+    pages = materialize(C.mark_late(flow.pages), "marked_pages")
+    g = S.visitor_window_stats_in_time(pages, C.daily_unique_visits(pages, ["ts", *S.VISITOR_KEYS, "late_ms"]), flow.bounces(pages))
+    return g.select("stt", "edt", *S.VISITOR_KEYS, *S.VISITOR_MEASURES, "late_ct", "max_lag_ms")
+
+
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every app visit: an entry page and what its device viewed until the next entry."""
+    pages = page_records(log_lines(spark, base_dir))
+    return V.sessions(pages.select("mid", "ts_ms", "seq", "is_entry", "page_id", "during_time", "ch"))
+
+
 def visitor_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The visitor summary over one-hour windows, for sparse traffic."""
     return _visitor_stats(spark, base_dir, "1 hour")

@@ -7,8 +7,9 @@ arrays, ``null``, objects without ``common``/``mid``, a missing or non-integer
 ``ts`` - is dirty and goes to quarantine verbatim.
 
 Parsing uses ``from_json`` with a declared schema (Jackson streaming parse,
-unneeded keys skipped).  The line is read as the only element of an array, so text
-after the object, a second object or a line cut short make the whole line broken.
+unneeded keys skipped).  The line is read as the first of two elements of an array, of
+which the second is known, so text after the object, a second object or a line cut short
+make the whole line broken.
 Two fields are read as ``variant`` because their JSON
 *type* matters: ``common.mid`` (a number is not a device id) and ``start``
 (a ``"start": null`` key still makes a start record).  ``ts`` is declared
@@ -42,6 +43,10 @@ LOG_SCHEMA = (
 )
 
 
+# Time of the element behind each line; no record has it.
+END_MARK = -(2**63) + 1
+
+
 def _start_field(name: str, dtype: str) -> Column:
     return F.expr(f"try_variant_get(j.start, '$.{name}', '{dtype}')")
 
@@ -56,10 +61,13 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     (``last_page_id`` absent or null - an empty string is not an entry) and
     the local day ``dt``.  Field values of dirty rows are null.
     """
-    # Exploding the array also keeps filters above the parse, so it runs once a line.
-    found = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), f"array<{LOG_SCHEMA}>",
-                        {"allowSingleQuotes": "false"})
-    parsed = lines.select("*", F.explode(F.array(F.when(F.size(found) == 1, found[0]))).alias("j"))
+    # What follows the line shows whether its JSON ended there.  Exploding keeps the parse
+    # in one place, so it runs once a line.
+    both = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(f',{{"ts":{END_MARK}}}]')), f"array<{LOG_SCHEMA}>",
+                       {"allowSingleQuotes": "false"})
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))["ts"] == END_MARK)
+    parsed = (lines.select("*", F.explode(F.array(both)).alias("_both"))
+              .withColumn("j", F.when(whole, F.get("_both", F.lit(0)))))
     mid_is_text = F.expr("schema_of_variant(j.common.mid)") == F.lit("STRING")
     mid = F.col("j.common.mid").cast("string")
     valid = F.coalesce(mid_is_text & (F.length(mid) > 0) & F.col("j.ts").isNotNull(),
