@@ -156,9 +156,11 @@ def late_records(valid: DataFrame, allowance_ms: int = BOUNCE_TIMEOUT_MS,
             .where(F.col("lag_ms") > F.lit(allowance_ms)).drop("mark_ms"))
 
 
-def mark_late(pages: DataFrame, delay_ms: int = BOUNCE_TIMEOUT_MS, width_ms: int = WINDOW_MS) -> DataFrame:
+def mark_late(pages: DataFrame, delay_ms: int = BOUNCE_TIMEOUT_MS, width_ms: int = WINDOW_MS,
+              seen_ms: int | None = None) -> DataFrame:
     """Add ``late_ms``: by how much the high mark had passed the end of a page's
-    window when the page arrived, from ``delay_ms`` on; null for pages in time."""
+    window when the page arrived, from ``delay_ms`` on; null for pages in time.
+    ``seen_ms`` is the high mark of what arrived before all ``pages``."""
     end = (F.floor(F.col("ts_ms") / F.lit(width_ms)) + 1) * width_ms
-    lag = F.col("mark_ms") - end
+    lag = F.greatest(F.col("mark_ms"), F.lit(seen_ms).cast("bigint")) - end
     return with_high_mark(pages).withColumn("late_ms", F.when(lag >= delay_ms, lag)).drop("mark_ms")
