@@ -13,10 +13,24 @@ disk) instead: still computed once, recomputed from lineage on loss.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def stage_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for stored tables, in the shared one that ``spark.checkpoint.dir`` names.
+
+    Only a session on a single machine may do without that setting.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tidemart-")
+    return f"{root.rstrip('/')}/tidemart-stage/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str, cluster_by: list[str] | None = None) -> DataFrame:
@@ -33,7 +47,7 @@ def materialize(df: DataFrame, name: str, cluster_by: list[str] | None = None) -
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/tidemart-stage/{name}-{uuid.uuid4().hex}"
+    path = stage_folder(spark, name)
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
     df.write.mode("error").parquet(path)
