@@ -16,6 +16,7 @@ from tidemart.operators import clickstream as C
 from tidemart.operators import cdc as X
 from tidemart.operators import search as Q
 from tidemart.operators import stats as S
+from tidemart.sinks.keyed_store import current_rows
 from tidemart.sources.changes import normalize_changes
 from tidemart.sources.logs import parse_log_lines
 from tidemart.streaming import jobs as J
@@ -109,6 +110,18 @@ def test_db_route_stream_equals_batch(spark, tmp_path):
     assert rows(unrouted, ["seq"]) == rows(X.unrouted(with_rules), ["seq"])
 
 
+def test_current_state_stream_equals_batch(spark, tmp_path):
+    src = f"{data_dir('sf0.001')}/db_change_log.parquet"
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    cut(src, topic, 3)
+    q = J.start_current_state(SRC.file_topic(spark, topic, SRC.CHANGE_TOPIC_SCHEMA, 1), out, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    got = current_rows(spark, out).select("sink_table", F.col("pk").cast("bigint").alias("id"), F.to_json("data").alias("d"))
+    want = X.current_state(normalize_changes(spark.read.parquet(src))).select("table_name", "id", F.to_json("data").alias("d"))
+    assert rows(got, got.columns) == rows(want, want.columns)
+
+
 def search_line(seq, mid, ts, phrase):
     rec = {"common": {"mid": mid}, "ts": ts,
            "page": {"page_id": "good_list", "last_page_id": "home", "item": phrase, "item_type": "keyword"}}

@@ -2,15 +2,13 @@
 
 Summary tables are partitioned by day (``dt``) so every report reads only
 the days it asks for.  Topic-shaped outputs are JSON rows filed by target
-topic.  Dimension tables are created from the routing rules' specs the first
-time they are needed, and only ever gain columns.
+topic.  Dimension tables are in ``keyed_store``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def replace_days(df: DataFrame, path: str) -> None:
@@ -25,46 +23,3 @@ def write_topics(routed: DataFrame, path: str, topic_col: str = "sink_table",
     """Write each row's payload as JSON into the folder of its target topic."""
     (routed.select(F.col(topic_col).alias("topic"), "seq", F.to_json(payload_col).alias("value"))
      .write.mode("append").partitionBy("topic").parquet(path))
-
-
-def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(path).columns
-    except AnalysisException:  # the table does not exist yet
-        return None
-
-
-def ensure_dimension_tables(spark: SparkSession, specs: DataFrame, root: str) -> dict[str, list[str]]:
-    """Create every dimension table the specs name if it is absent, with the
-    listed columns (all text, as change images carry them), and add columns
-    that a table lacks.  Returns table -> columns after the change.  Read the
-    tables with ``mergeSchema`` so files written before a column was added
-    show it as null.
-
-    The specs come from the routing rules - one row per (table, column) - so
-    they are configuration-sized and are read on the driver.
-    """
-    wanted: dict[str, list[str]] = {}
-    for r in specs.select("sink_table", "column_name", "is_pk").orderBy("sink_table", "column_name").collect():
-        cols = wanted.setdefault(r.sink_table, [])
-        if r.is_pk:
-            cols.insert(0, r.column_name)
-        else:
-            cols.append(r.column_name)
-    out = {}
-    for table, cols in wanted.items():
-        path = f"{root.rstrip('/')}/{table}"
-        have = _existing_columns(spark, path)
-        if have is None:
-            schema = ", ".join(f"`{c}` string" for c in cols)
-            spark.createDataFrame([], schema).write.parquet(path)
-            out[table] = cols
-        else:
-            missing = [c for c in cols if c not in have]
-            if missing:
-                # An empty file with the wider schema; readers merge schemas,
-                # so existing rows read the new columns as null.
-                schema = ", ".join(f"`{c}` string" for c in have + missing)
-                spark.createDataFrame([], schema).write.mode("append").parquet(path)
-            out[table] = have + missing
-    return out

@@ -18,6 +18,7 @@ from tidemart.operators import cdc as X
 from tidemart.operators import clickstream as C
 from tidemart.operators import search as Q
 from tidemart.operators import stats as S
+from tidemart.sinks.keyed_store import current_rows, merge
 from tidemart.sources.changes import normalize_changes
 from tidemart.sources.logs import parse_log_lines
 
@@ -132,8 +133,8 @@ def route_batch(batch: DataFrame, batch_id: int, rules_path: str, out: str) -> N
          .select("sink_table", "seq", F.to_json("data").alias("value"))
          .write.mode("overwrite").partitionBy("sink_table").parquet(_batch_path(f"{out}/facts", batch_id)))
         dims = routed.where((F.col("sink_type") == "hbase") & F.col("type").isin("insert", "update"))
-        X.dimension_upserts(routed) \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/dim_changes", batch_id))
+        # Tables are created, and get new columns, when a rule first asks for them.
+        merge(X.dimension_upserts(routed), f"{out}/dimensions", batch_id, X.dim_table_specs(rules))
         # Every version with its capture time, for lookups as of a fact's time.
         (dims.select("sink_table", F.col("full_data")[F.col("sink_pk")].alias("pk"), "seq", "captured_at", "data")
          .where(F.col("pk").isNotNull())
@@ -150,8 +151,12 @@ def start_db_route(changes: DataFrame, rules_path: str, out: str, checkpoint: st
 
 
 def dimension_store(spark: SparkSession, out: str) -> DataFrame:
-    """The dimension rows merged so far: per (table, key) the change with the
-    largest seq across all routed batches replaces the row."""
-    changes = spark.read.parquet(f"{out}/dim_changes")
-    return (changes.groupBy("sink_table", "pk")
-            .agg(F.max_by("data", "seq").alias("data")))
+    """The rows of all dimension tables as routed so far: ``sink_table``, ``pk``, ``seq``, ``data``."""
+    return current_rows(spark, f"{out}/dimensions")
+
+
+def start_current_state(changes: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep the current row of every source table's keys, deletes applied, in the keyed store under ``out``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge(X.keyed_changes(normalize_changes(batch)), out, batch_id)
+    return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
