@@ -43,3 +43,15 @@ def test_each_vector_length_is_searched(spark):
     rows = [(i, [1.0, float(i)] + [0.5] * (i % 2)) for i in range(12)]
     found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda id: id < 2, k=5).collect()
     assert {(r.query_id, r.vec_id) for r in found} == {(q, i) for q in (0, 1) for i in range(q + 2, 12, 2)}
+
+
+def test_ties_go_to_smaller_ids(spark):
+    schema = "vec_id long, embedding array<double>"
+    # Vectors at right angles to the first, and copies of one vector in many lengths.
+    right = [(i, [float(i == j) for j in range(40)]) for i in range(40)]
+    rng = np.random.default_rng(8)
+    one = rng.normal(size=40)
+    scaled = [(i, [float(x) for x in one * (0.1 + rng.random())]) for i in range(100, 140)]
+    for rows, first in ((right, 1), (scaled, 101)):
+        found = nearest(spark.createDataFrame(rows, schema), lambda i: i % 100 == 0).collect()
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == list(range(first, first + 5))

@@ -27,6 +27,8 @@ PARTS = 64
 PROBES = 40
 GRAPH_NEIGHBOURS = 10
 BLOCK = 20_000
+# Cosines that agree in so many places are ties.
+DIGITS = 13
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -171,13 +173,19 @@ def _nearest_of_length(usable: DataFrame, is_query, k: int, id: str, parts: int,
         found = []
         if len(queries) and len(rows):
             units = _units(np.frombuffer(b"".join(rows.v)).reshape(len(rows), -1))
+            least = rows.ids.str[0].to_numpy()
             for i in range(0, len(queries), 500):
                 some = queries.iloc[i:i + 500]
                 near = _units(np.frombuffer(b"".join(some.v)).reshape(len(some), -1)) @ units.T
-                best = np.argpartition(-near, min(k, len(rows) - 1), axis=1)[:, :k + 1]
-                found.append(pd.DataFrame({"key": np.repeat(some.key.to_numpy(), best.shape[1]),
-                                           "score": np.take_along_axis(near, best, axis=1).ravel(),
-                                           "ids": rows.ids.to_numpy()[best.ravel()]}))
+                # Rounding makes cosines that are equal but for the last bits equal, so that ids decide.
+                near = near.round(DIGITS)
+                edge = -np.partition(-near, min(k, len(rows) - 1), axis=1)[:, min(k, len(rows) - 1)]
+                query, row = np.nonzero(near >= edge[:, None])
+                score = near[query, row]
+                order = np.lexsort((least[row], -score, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query, query[order]) <= k]
+                found.append(pd.DataFrame({"key": some.key.to_numpy()[query[order]], "score": score[order],
+                                           "ids": rows.ids.to_numpy()[row[order]]}))
         return pd.concat(found) if found else pd.DataFrame({"key": [], "score": [], "ids": []})
 
     blocks = ["part", "q", "r"]
