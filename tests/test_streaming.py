@@ -6,7 +6,6 @@ import json
 import os
 import shutil
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +75,17 @@ def test_landing_reads_back_exactly(spark, tmp_path):
     assert rows(back, ["seq", "line"]) == rows(want, ["seq", "line"])
 
 
+def test_forwarded_lines_are_unchanged(spark, tmp_path):
+    src = f"{data_dir('sf0.001')}/app_log_lines.parquet"
+    landed, topic = str(tmp_path / "landed"), str(tmp_path / "topic")
+    cut(src, landed, 2)
+    q = J.start_log_forwarding(SRC.file_topic(spark, landed, SRC.LOG_TOPIC_SCHEMA, 1), topic, str(tmp_path / "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    back = spark.read.schema(SRC.LOG_TOPIC_SCHEMA).parquet(topic)
+    assert rows(back, ["seq", "received_at", "line"]) == rows(spark.read.parquet(src), ["seq", "received_at", "line"])
+
+
 def test_running_token_count_final_counts(spark, tmp_path):
     src = f"{data_dir('sf0.001')}/app_log_lines.parquet"
     topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -142,12 +152,15 @@ def test_keyword_windows_stream_equals_batch(spark, tmp_path, parts):
             .write.mode("overwrite").parquet(f"{topic}/p{i}")
     q = J.start_keyword_stats(SRC.file_topic(spark, f"{topic}/*", schema, 1), out, ckpt)
     q.processAllAvailable()
-    # A far-future search moves the watermark past every open window.
-    spark.createDataFrame([search_line(999, "m0", t0 + 10_000_000, "flush")], schema) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{topic}/p9")
+    # A search of days ago, sent late, and one that was counted already, after a restart.
+    q.stop()
+    late = [search_line(998, "m1", t0 - 300_000_000, "pro"), search_line(999, "m0", t0, "pro case")]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{topic}/p9")
+    df = df.union(spark.createDataFrame(late, schema))
+    q = J.start_keyword_stats(SRC.file_topic(spark, f"{topic}/*", schema, 1), out, ckpt)
     q.processAllAvailable()
     q.stop()
-    got = spark.read.parquet(out).where("keyword <> 'flush'")
+    got = J.read_keyword_stats(spark, out)
     pages = parse_log_lines(df).where("valid and kind = 'page'")
     want = S.keyword_window_stats(Q.keyword_tokens(Q.search_phrases(pages)))
     cols = ["stt", "keyword", "ct", "ts"]
@@ -197,86 +210,6 @@ def test_order_join_and_province_windows_stream_equal_batch(spark, tmp_path):
     assert rows(got, cols) == rows(want, cols)
 
 
-def test_unique_visits_and_bounces_streams_equal_batch(spark, tmp_path):
-    from tidemart.streaming import visits as V
-    src = f"{data_dir('sf0.001')}/app_log_lines.parquet"
-    valid = parse_log_lines(spark.read.parquet(src)).where("valid")
-    pages = C.page_rows(C.repair_new_flag(valid)).drop("displays", "line")
-    # Pages arrive ordered by time, a few files per trigger, then a made-up
-    # far-future page of another device closes every day and timeout.
-    topic = str(tmp_path / "pages")
-    ordered = pages.orderBy("ts_ms", "seq").toPandas()
-    step = -(-len(ordered) // 3)
-    schema = pages.schema
-    for i in range(3):
-        part = ordered.iloc[i * step:(i + 1) * step]
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{topic}/p{i}")
-    far = ordered.iloc[:1].copy()
-    far_ms = int(ordered["ts_ms"].max()) + 10 * 86_400_000
-    far["mid"], far["seq"], far["ts_ms"] = "zz-flush", 10**12, far_ms
-    far["ts"] = pd.Timestamp(far_ms, unit="ms")
-    far["dt"] = (pd.Timestamp(far_ms, unit="ms") + pd.Timedelta(hours=8)).date()
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{topic}/*")
-    uv_q = V.unique_visit_stream(stream, "1 day").writeStream.format("memory").queryName("uv_out") \
-        .outputMode("append").option("checkpointLocation", str(tmp_path / "c1")).start()
-    b_q = V.bounce_stream(stream, "1 day").writeStream.format("memory").queryName("b_out") \
-        .outputMode("append").option("checkpointLocation", str(tmp_path / "c2")).start()
-    for q in (uv_q, b_q):
-        q.processAllAvailable()
-    spark.createDataFrame(far, schema).coalesce(1).write.parquet(f"{topic}/p9")
-    for q in (uv_q, b_q):
-        q.processAllAvailable()
-        q.stop()
-    uv = spark.table("uv_out").where("mid <> 'zz-flush'")
-    want_uv = C.daily_unique_visits(pages, ["page_id", "is_new"])
-    assert rows(uv, ["mid", "dt", "seq", "is_new"]) == rows(want_uv, ["mid", "dt", "seq", "is_new"])
-    b = spark.table("b_out").where("mid <> 'zz-flush'")
-    assert rows(b, ["seq", "mid"]) == rows(C.bounces(pages), ["seq", "mid"])
-
-
-
-def test_visitor_stats_stream_chain_equals_batch(spark, tmp_path):
-    from tidemart.operators import stats as ST
-    from tidemart.streaming import visits as V
-    src = f"{data_dir('sf0.001')}/app_log_lines.parquet"
-    valid = parse_log_lines(spark.read.parquet(src)).where("valid")
-    pages = C.page_rows(C.repair_new_flag(valid)).drop("displays", "line")
-    ordered = pages.orderBy("ts_ms", "seq").toPandas()
-    schema = pages.schema
-    ptopic, vpath, bpath = str(tmp_path / "pages"), str(tmp_path / "visits"), str(tmp_path / "bounces")
-    spark.createDataFrame(ordered, schema).coalesce(1).write.parquet(f"{ptopic}/p0")
-    far_ms = int(ordered["ts_ms"].max()) + 10 * 86_400_000
-
-    def flush(i, ms):
-        # Made-up far-future entry page of another device; it moves every
-        # watermark along the chain past the real data.
-        row = ordered.iloc[:1].copy()
-        row["mid"], row["seq"], row["ts_ms"], row["is_entry"] = "zz-flush", 10**12 + i, ms, True
-        row["ts"] = pd.Timestamp(ms, unit="ms")
-        row["dt"] = (pd.Timestamp(ms, unit="ms") + pd.Timedelta(hours=8)).date()
-        spark.createDataFrame(row, schema).coalesce(1).write.parquet(f"{ptopic}/p{i}")
-
-    flush(1, far_ms)
-    flush(2, far_ms + 2 * 86_400_000)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{ptopic}/*")
-    for df, path in ((V.unique_visit_stream(stream, "1 day"), vpath), (V.bounce_stream(stream, "1 day"), bpath)):
-        q = (df.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", path + "_ckpt").outputMode("append").start())
-        q.processAllAvailable()
-        q.stop()
-    out = str(tmp_path / "visitor")
-    q = V.start_visitor_stats(spark, ptopic + "/*", vpath, bpath, out, str(tmp_path / "vckpt"), "1 day")
-    q.processAllAvailable()
-    flush(3, far_ms + 2 * 86_400_000 + 1000)  # one more trigger closes the last windows
-    q.processAllAvailable()
-    q.stop()
-    got = spark.read.parquet(out).where("ts < %d" % far_ms)
-    want = ST.visitor_window_stats(pages, C.daily_unique_visits(pages, ["ts", "vc", "ch", "ar", "is_new"]),
-                                   C.bounces(pages))
-    cols = ["stt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum", "ts"]
-    assert rows(got, cols) == rows(want, cols)
-
-
 def test_payment_wide_stream_equals_batch(spark, tmp_path):
     from tidemart.plans import orders as PO
     from tidemart.streaming import orders as SO

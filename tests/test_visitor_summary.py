@@ -1,13 +1,14 @@
 """The incremental visitor summary equals the batch jobs, late pages included, also
-after a replayed batch."""
+across a restart and after a replayed batch."""
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
 from support import data_dir
 from test_streaming import cut, rows
-from tidemart.plans import visitors
+from tidemart.plans import clicks, visitors
 from tidemart.plans.clicks import ClickFlow
 from tidemart.streaming import visitor_summary as VS
 
@@ -21,15 +22,24 @@ def test_summary_stream_equals_batch(spark, tmp_path):
     cut(next((tmp_path / "pages").glob("*.parquet")), topic, 5)
     schema = spark.read.parquet(topic).schema
     stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(topic)
-    query = VS.start_visitor_summary(stream(), out, ckpt)
-    query.processAllAvailable()
-    query.stop()
+    # The last file comes after a stop; the job resumes from its checkpoint.
+    last = tmp_path / "topic" / "part-004.parquet"
+    for held in (last.rename(tmp_path / "held"), None):
+        query = VS.start_visitor_summary(stream(), out, ckpt)
+        query.processAllAvailable()
+        query.stop()
+        if held:
+            shutil.copy2(held, last)
 
     whole = visitors.visitor_stats(spark, base)
     assert rows(VS.read_visitor_summary(spark, out), [*KEYS, "ts"]) == rows(whole, [*KEYS, "ts"])
     aside = visitors.visitor_stats_late_rows(spark, base)
     columns = [*KEYS, "late_ct", "max_lag_ms"]
     assert rows(VS.read_summary_in_time(spark, out), columns) == rows(aside, columns)
+    visits = ["mid", "dt", "seq", "page_id", "uid", "ar", "ch", "vc", "is_new"]
+    assert rows(VS.read_first_visits(spark, out), visits) == rows(clicks.daily_unique_visits(spark, base), visits)
+    bounced = ["seq", "mid", "dt", "page_id", "ar", "ch", "vc"]
+    assert rows(VS.read_bounces(spark, out), bounced) == rows(clicks.bounce_detection(spark, base), bounced)
     late = aside.agg(F.sum("late_ct")).first()[0]
     assert spark.read.parquet(f"{out}/late").count() == late > 0
 

@@ -102,28 +102,3 @@ def visitor_window_stats_in_time(pages: DataFrame, unique_visits: DataFrame, bou
     return window_bounds(both.groupBy(*names).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in [*VISITOR_MEASURES, "late_ct"]],
         F.max("max_lag_ms").alias("max_lag_ms")))
-
-
-def visitor_measure_rows(pages: DataFrame, unique_visits: DataFrame, bounce_rows: DataFrame) -> DataFrame:
-    """The three visitor measure streams as one row stream (page views,
-    first visits, bounces), for a single windowed aggregation in a stream."""
-    keys = ["ts", *VISITOR_KEYS]
-    zero = F.lit(0).cast("bigint")
-    pv = pages.select(*keys, zero.alias("uv_ct"), F.lit(1).cast("bigint").alias("pv_ct"),
-                      F.col("is_entry").cast("bigint").alias("sv_ct"), zero.alias("uj_ct"),
-                      F.coalesce(F.col("during_time"), zero).cast("bigint").alias("dur_sum"),
-                      F.unix_millis("ts").alias("page_ms"))
-    uv = unique_visits.select(*keys, F.lit(1).cast("bigint").alias("uv_ct"), zero.alias("pv_ct"),
-                              zero.alias("sv_ct"), zero.alias("uj_ct"), zero.alias("dur_sum"),
-                              F.lit(None).cast("bigint").alias("page_ms"))
-    uj = bounce_rows.select(*keys, zero.alias("uv_ct"), zero.alias("pv_ct"), zero.alias("sv_ct"),
-                            F.lit(1).cast("bigint").alias("uj_ct"), zero.alias("dur_sum"),
-                            F.lit(None).cast("bigint").alias("page_ms"))
-    return pv.unionByName(uv).unionByName(uj)
-
-
-def visitor_window_stream(measures: DataFrame, width: str = "10 seconds") -> DataFrame:
-    """Windowed visitor sums over measure rows (with a watermark on ``ts``)."""
-    g = measures.groupBy(tumbling(F.col("ts"), width).alias("w"), *VISITOR_KEYS).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in VISITOR_MEASURES], F.max("page_ms").alias("ts"))
-    return window_bounds(g)

@@ -22,8 +22,6 @@ from tidemart.sinks.keyed_store import current_rows, merge
 from tidemart.sources.changes import normalize_changes
 from tidemart.sources.logs import parse_log_lines
 
-SEARCH_WATERMARK = "1 second"
-
 
 def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
@@ -41,6 +39,16 @@ def start_log_landing(lines: DataFrame, out: str, checkpoint: str) -> StreamingQ
             .option("checkpointLocation", checkpoint).partitionBy("dt").outputMode("append").start())
 
 
+def start_log_forwarding(lines: DataFrame, topic: str, checkpoint: str, kafka_servers: str | None = None) -> StreamingQuery:
+    """Forward raw lines unchanged to the log topic: a Kafka topic, or a folder that :func:`sources.file_topic` reads."""
+    if kafka_servers:
+        sink = (lines.select(F.col("line").alias("value")).writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic))
+    else:
+        sink = lines.select("seq", "received_at", "line").writeStream.format("parquet").option("path", topic)
+    return sink.option("checkpointLocation", checkpoint).start()
+
+
 def split_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """One micro-batch of the log split.
 
@@ -85,19 +93,23 @@ def start_log_split(lines: DataFrame, out: str, checkpoint: str) -> StreamingQue
             .foreachBatch(lambda df, bid: split_batch(df, bid, out)).start())
 
 
-def keyword_window_stream(lines: DataFrame, watermark: str = SEARCH_WATERMARK) -> DataFrame:
-    """Keyword counts per 10-second window as a streaming aggregate: rows
-    older than the watermark are dropped, each window is emitted once."""
-    parsed = parse_log_lines(lines).where(F.col("valid") & (F.col("kind") == "page"))
-    tokens = Q.keyword_tokens(Q.search_phrases(parsed)).withWatermark("ts", watermark)
-    return S.keyword_window_stats(tokens)
+def start_keyword_stats(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Add each micro-batch's keyword counts to the day-partitioned keyword table.
 
+    Counts of a window add up over batches, so late searches count however late they come.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pages = C.page_rows(parse_log_lines(batch).where("valid"))
+        stats = S.keyword_window_stats(Q.keyword_tokens(Q.search_phrases(pages)))
+        (stats.select("stt", "edt", "dt", "keyword", "ct", "source", "ts")
+         .write.mode("overwrite").partitionBy("dt").parquet(_batch_path(out, batch_id)))
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
-def start_keyword_stats(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Append finished keyword windows to the day-partitioned keyword table."""
-    stats = keyword_window_stream(lines).select("stt", "edt", "dt", "keyword", "ct", "source", "ts")
-    return (stats.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .partitionBy("dt").outputMode("append").start())
+
+def read_keyword_stats(spark: SparkSession, out: str) -> DataFrame:
+    """Keyword windows with the counts of all batches."""
+    return (spark.read.parquet(out).groupBy("stt", "edt", "dt", "keyword", "source")
+            .agg(F.sum("ct").alias("ct"), F.max("ts").alias("ts")))
 
 
 def running_token_stream(lines: DataFrame) -> DataFrame:

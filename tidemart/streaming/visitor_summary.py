@@ -1,4 +1,4 @@
-"""The visitor summary as a stream that loses no late page.
+"""First visits, bounces and the visitor summary as a stream that loses no late page.
 
 A windowed aggregate has to wait for late rows or drop them.  This job does neither: each
 micro-batch adds to the summary what its pages change, whichever windows they belong to.  Pages
@@ -11,8 +11,8 @@ one row that takes back the old count and one that adds the new.  So its rows of
 and key add up to what a batch job over the whole log gives.
 
 Tables under ``out``, each with a folder per batch that a replay overwrites: ``pages``, ``late``, ``firsts``
-(first visits), ``marks`` (high mark) and ``summary``; all but ``marks`` are partitioned by day.  Batches have
-to come in the order of arrival.
+(first visits), ``bounces``, ``marks`` (high mark) and ``summary``; all but ``marks`` are partitioned by day.
+Batches have to come in the order of arrival.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from tidemart.functions.time import local_date, tumbling
 from tidemart.operators import clickstream as C
 from tidemart.operators.stats import VISITOR_KEYS, VISITOR_MEASURES
 
-PAGE_FIELDS = ["mid", "seq", "ts_ms", "dt", "is_entry", "during_time", *VISITOR_KEYS]
+PAGE_FIELDS = ["mid", "seq", "ts_ms", "dt", "page_id", "uid", "is_entry", "during_time", *VISITOR_KEYS]
+VISIT_FIELDS = ["page_id", "uid", "ts", *VISITOR_KEYS, "late_ms"]
 
 
 def _earlier(spark: SparkSession, out: str, table: str, like: DataFrame, batch_id: int) -> DataFrame:
@@ -45,31 +46,37 @@ def _keep(df: DataFrame, out: str, table: str, batch_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def _counts(rows: DataFrame, name: str, sign: int) -> DataFrame:
-    return rows.select("ts", *VISITOR_KEYS, "late_ms", F.lit(sign).cast("bigint").alias(name))
+def _counts(rows: DataFrame, name: str, change: int | Column) -> DataFrame:
+    return rows.select("ts", *VISITOR_KEYS, "late_ms", F.lit(change).cast("bigint").alias(name))
 
 
 def first_visit_changes(new: DataFrame, firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First visits of a device and day that ``new`` pages bring, and those of ``firsts`` that they replace."""
-    fields = ["ts", *VISITOR_KEYS, "late_ms"]
-    found = C.daily_unique_visits(new, fields)
+    found = C.daily_unique_visits(new, VISIT_FIELDS)
     known = (firsts.join(found.select("mid", "dt"), ["mid", "dt"], "left_semi").groupBy("mid", "dt")
-             .agg(F.min(F.struct("ts_ms", "seq", *fields)).alias("old")))
+             .agg(F.min(F.struct("ts_ms", "seq", *VISIT_FIELDS)).alias("old")))
     both = found.join(known, ["mid", "dt"], "left").where(
         F.col("old").isNull() | (F.struct("ts_ms", "seq") < F.struct("old.ts_ms", "old.seq")))
     return both.drop("old"), both.where("old IS NOT NULL").select("old.*")
 
 
-def bounce_changes(new: DataFrame, pages: DataFrame, timeout_ms: int = C.BOUNCE_TIMEOUT_MS) -> tuple[DataFrame, DataFrame]:
-    """Bounces with and without the ``new`` pages, among the stored ``pages`` near enough to matter.
+def bounce_changes(new: DataFrame, pages: DataFrame, timeout_ms: int = C.BOUNCE_TIMEOUT_MS) -> DataFrame:
+    """Entries that bounce only with (``change`` 1) or only without (-1) the ``new`` pages beside the stored ones.
 
     Only a page within the timeout decides over an entry, so a device's pages in the time slices
-    around a new one are enough; at their edges both results err alike.
+    around a new one are enough; at their edges both results err alike and cancel out.
     """
     at = F.floor(F.col("ts_ms") / F.lit(timeout_ms))
     touched = new.select("mid", F.explode(F.array(at - 1, at, at + 1)).alias("_at")).distinct()
     near = pages.withColumn("_at", at).join(touched, ["mid", "_at"], "left_semi").drop("_at")
-    return C.bounces(near.unionByName(new), timeout_ms), C.bounces(near, timeout_ms)
+    now, before = (C.bounces(p, timeout_ms).withColumn("change", F.lit(sign)) for p, sign in ((near.unionByName(new), 1), (near, -1)))
+    return _added_up(now.unionByName(before)).where("change != 0")
+
+
+def _added_up(bounces: DataFrame) -> DataFrame:
+    rest = [c for c in bounces.columns if c not in ("seq", "change")]
+    return (bounces.groupBy("seq").agg(F.any_value(F.struct(*rest)).alias("r"), F.sum("change").cast("int").alias("change"))
+            .select("seq", "r.*", "change"))
 
 
 def summarise_batch(batch: DataFrame, batch_id: int, out: str, width: str = "10 seconds") -> None:
@@ -85,16 +92,16 @@ def summarise_batch(batch: DataFrame, batch_id: int, out: str, width: str = "10
     days = [r.dt for r in new.select("dt").distinct().collect()]
     around = F.col("dt").isin(days) | F.date_add("dt", 1).isin(days) | F.date_sub("dt", 1).isin(days)
     found, replaced = first_visit_changes(
-        new, _earlier(spark, out, "firsts", C.daily_unique_visits(new, ["ts", *VISITOR_KEYS, "late_ms"]), batch_id)
+        new, _earlier(spark, out, "firsts", C.daily_unique_visits(new, VISIT_FIELDS), batch_id)
         .where(F.col("dt").isin(days)))
     found = _keep(found, out, "firsts", batch_id)
-    now, before = bounce_changes(new, _earlier(spark, out, "pages", new, batch_id).where(around))
+    bounces = _keep(bounce_changes(new, _earlier(spark, out, "pages", new, batch_id).where(around)), out, "bounces", batch_id)
 
     views = new.select("ts", *VISITOR_KEYS, "late_ms", F.lit(1).cast("bigint").alias("pv_ct"),
                        F.col("is_entry").cast("bigint").alias("sv_ct"), F.coalesce("during_time", F.lit(0)).alias("dur_sum"),
                        F.col("ts_ms").alias("page_ms"))
     changes = views
-    for rows in (_counts(found, "uv_ct", 1), _counts(replaced, "uv_ct", -1), _counts(now, "uj_ct", 1), _counts(before, "uj_ct", -1)):
+    for rows in (_counts(found, "uv_ct", 1), _counts(replaced, "uv_ct", -1), _counts(bounces, "uj_ct", F.col("change"))):
         changes = changes.unionByName(rows, allowMissingColumns=True)
     late = F.col("late_ms").isNotNull().alias("late")
     summed = changes.groupBy(tumbling(F.col("ts"), width).alias("w"), *VISITOR_KEYS, late).agg(
@@ -114,6 +121,16 @@ def start_visitor_summary(pages: DataFrame, out: str, checkpoint: str, width: st
             .option("checkpointLocation", checkpoint).start())
 
 
+def read_first_visits(spark: SparkSession, out: str) -> DataFrame:
+    """Each device's first entry page of each local day, as known so far."""
+    return C.daily_unique_visits(spark.read.parquet(f"{out.rstrip('/')}/firsts").withColumn("is_entry", F.lit(True)), VISIT_FIELDS)
+
+
+def read_bounces(spark: SparkSession, out: str) -> DataFrame:
+    """Entry pages that nothing followed within the timeout, as known so far."""
+    return _added_up(spark.read.parquet(f"{out.rstrip('/')}/bounces").drop("batch_id")).where("change > 0").drop("change")
+
+
 def read_visitor_summary(spark: SparkSession, out: str, only: Column | None = None) -> DataFrame:
     """The summary with late pages where they belong.  ``only`` picks days or windows before anything is read."""
     rows = _summary(spark, out, only)
