@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.lineage import materialize
 from tidemart.functions.time import local_hour
 from tidemart.operators import clickstream as C
+from tidemart.operators import distinct as D
 from tidemart.operators import reports as R
 from tidemart.operators import stats as S
 from tidemart.operators import visits as V
@@ -128,3 +129,19 @@ def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     first = F.col("day_n") == 0
     whole = F.max(F.when(first, F.col("devices"))).over(Window.partitionBy("cohort_dt"))
     return counts.withColumn("cohort_devices", whole).withColumn("rate", F.col("devices") / F.col("cohort_devices"))
+
+
+def active_devices_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices active on each day, in the 7 and in the 30 days up to it, by channel.
+
+    Counted from one stored bitmap per day and channel, which gives the exact number for any range
+    of days without the log.
+    """
+    seen = materialize(page_records(log_lines(spark, base_dir)).select("dt", "ch", "mid").distinct(), "active_devices")
+    maps = materialize(D.bitmaps(seen.join(D.numbered(seen, "mid"), "mid"), ["dt", "ch"]), "device_bitmaps")
+    days = maps.select("dt").distinct()
+    # Each bitmap goes to the days whose 30 days it is in.
+    reach = maps.withColumn("of", F.explode(F.sequence("dt", F.date_add("dt", 29)))).join(days.withColumnRenamed("dt", "of"), "of")
+    ago = F.datediff("of", "dt")
+    counts = D.distinct_over(reach, ["of", "ch"], active_1d=ago < 1, active_7d=ago < 7, active_30d=ago < 30)
+    return counts.withColumnRenamed("of", "dt")
