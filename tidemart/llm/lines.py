@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.near_copies import confirmed, full_sets
 from tidemart.llm.shingles import mixed, shingles, short_shingles, text_pieces, word_hashes
-from tidemart.llm.storage import packed, stored, unpacked
+from tidemart.llm.storage import marked, packed, stored, unpacked
 
 WORDS = 5
 PERCENT = 80
@@ -129,10 +129,10 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select(F.struct("it.id", "it.line").alias("a"), F.struct("by.id", "by.line").alias("b"))
                        .distinct())
-        # Stored, so that Spark knows its size and need not shuffle the texts while it is small.
         asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("at"))
                        .groupBy("at.id").agg(F.collect_set("at.line").alias("asked")))
-        texts = (docs.join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
+        # Only the texts that are asked for may be shuffled.
+        texts = (marked(docs, asked).where("marked").join(asked, "id").select("id", F.split("text", "\n").alias("all"), F.explode("asked").alias("line"))
                  .select(F.struct("id", "line").alias("id"), F.expr("get(all, line)").alias("text")))
         return stored(confirmed(pairs, full_sets(texts, WORDS), percent).select("a").distinct())
 
@@ -159,7 +159,10 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     rows = packed(docs, carried, id=F.col(id).cast("long"), text=F.col(text).cast("string"))
     gone = stored(repeated_lines(rows.select("id", "text").where("id IS NOT NULL"), percent)
                   .groupBy("id").agg(F.collect_set("line").alias("gone")))
-    done = (rows.join(gone, "id", "left").withColumn("all", F.split("text", "\n"))
+    rows = marked(rows, gone)
+    rows = (rows.where("marked").join(gone, "id", "left")
+            .unionByName(rows.where("NOT marked"), allowMissingColumns=True).drop("marked"))
+    done = (rows.withColumn("all", F.split("text", "\n"))
             .withColumn("n_lines", F.coalesce(F.size("all"), F.lit(0)))
             .withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
             .withColumn("n_removed", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))))

@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.components import connected_components
 from tidemart.llm.shingles import mixed, shingle_sets
-from tidemart.llm.storage import packed, stored, unpacked
+from tidemart.llm.storage import marked, packed, stored, unpacked
 
 # 40 permutations give 80 values: 20 bands of 4.  A pair of similarity 0.8 shares no
 # band with a chance of 3 in 100,000, one of 0.9 with less than 1 in 10^9.
@@ -31,6 +31,8 @@ LEADER_ROUNDS = 2
 # with a chance of about one in a million.
 SKETCH_BITS = 4
 MOST_DIFFERENT = 76
+# Bits of the bitmap of a whole set, 64 to a number.
+BITMAP_NUMBERS = 16
 
 
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -44,19 +46,22 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``id``, ``n_shingles``, two hashes of the whole set, ``bands`` and a ``sketch`` of the signature.
+    """``id``, ``n_shingles``, two hashes of the whole set, ``bands``, a ``sketch`` of the signature and ``bits``.
 
-    The sketch has the lowest :data:`SKETCH_BITS` of every value, 64 to a number.
+    The sketch has the lowest :data:`SKETCH_BITS` of every value, 64 to a number.  Each shingle flips one of the
+    ``bits``, so two sets differ by as many shingles as bits, or more.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
         band = np.arange(2 * PERMUTATIONS // ROWS, dtype=np.uint64)
         for batch in batches:
-            sizes, keys, bands, sketches = [], [], [], []
+            sizes, keys, bands, sketches, maps = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 keys.append((mixed(s).sum(), mixed(~s).sum()))
+                odd = np.bincount((mixed(s) & np.uint64(64 * BITMAP_NUMBERS - 1)).astype(np.int64), minlength=64 * BITMAP_NUMBERS)
+                maps.append(np.packbits((odd & 1).astype(np.uint8)).view(np.int64))
                 if len(s):
                     values = _signature(s, factors)
                     bits = np.unpackbits(values.astype(np.uint8)[:, None], axis=1, count=SKETCH_BITS, bitorder="little")
@@ -74,10 +79,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             flat = np.concatenate(bands) if bands else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(sketches, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "k1", "k2", "bands", "sketch"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(maps, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "k1", "k2", "bands", "sketch", "bits"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, k1 long, k2 long, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(run, "id long, n_shingles long, k1 long, k2 long, bands array<long>, sketch array<long>, bits array<long>")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -126,8 +132,8 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     buckets = lone.select("id", F.explode("bands").alias("bucket"))
     several = buckets.groupBy("bucket").agg((F.min("id") != F.max("id")).alias("several")).where("several")
     buckets = stored(buckets.join(several, "bucket", "left_semi"))
-    sets = stored(full_sets(lean.join(buckets.select("id").distinct(), "id", "left_semi"), words))
-    components = linked_buckets(buckets, sets, lone.select("id", "n_shingles", "sketch"), percent)
+    sketches = stored(lone.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "sketch", "bits"))
+    components = linked_buckets(buckets, lean, sketches, words, percent)
 
     named = classes.join(components.withColumnsRenamed({"a": "rep", "b": "root"}), "rep", "left").select(
         "k1", "k2", "n_shingles", F.coalesce("root", "rep").alias("root"))
@@ -159,6 +165,16 @@ def pairs_with_leaders(placed: DataFrame) -> DataFrame:
             .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")))
 
 
+def may_be_similar(percent: int) -> Column:
+    """Whether sizes, bitmaps and sketches of the documents ``one`` and ``other`` allow a link."""
+    n, m = F.col("one.n_shingles"), F.col("other.n_shingles")
+    differ = lambda column, numbers: sum((F.bit_count(F.col(f"one.{column}")[i].bitwiseXOR(F.col(f"other.{column}")[i]))
+                                          for i in range(numbers)), F.lit(0))
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * differ("bits", BITMAP_NUMBERS) <= (100 - percent) * (n + m))
+            & (differ("sketch", 2 * PERMUTATIONS * SKETCH_BITS // 64) <= MOST_DIFFERENT))
+
+
 def pairs_apart(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs in one bucket but in different components (``root``) that may be similar enough.
 
@@ -170,15 +186,12 @@ def pairs_apart(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFra
             .where("n > 1").drop("n"))
     known = placed.join(main, "bucket").join(sketches, "id")
     one, other = known.where("root != main").alias("one"), known.alias("other")
-    n, m = F.col("one.n_shingles"), F.col("other.n_shingles")
-    different = sum((F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("other.sketch")[i]))
-                     for i in range(2 * PERMUTATIONS * SKETCH_BITS // 64)), F.lit(0))
     return one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.root") != F.col("other.root"))
-                    & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (different <= MOST_DIFFERENT)).select(
+                    & may_be_similar(percent)).select(
         F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
 
 
-def linked_buckets(buckets: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def linked_buckets(buckets: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the documents that share buckets and are similar enough.
 
     First each document is held against one leader at a time, which ties large groups
@@ -192,10 +205,14 @@ def linked_buckets(buckets: DataFrame, sets: DataFrame, sketches: DataFrame, per
         roots = edges.withColumnsRenamed({"a": "id", "b": "root"})
         placed = buckets.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
         if turn < LEADER_ROUNDS:
-            pairs = pairs_with_leaders(placed)
+            one, other = (sketches.select(F.col("id").alias(end), F.struct("n_shingles", "sketch", "bits").alias(side))
+                          for end, side in (("a", "one"), ("b", "other")))
+            pairs = pairs_with_leaders(placed).distinct().join(one, "a").join(other, "b").where(may_be_similar(percent))
         else:
             pairs = pairs_apart(placed, sketches, percent)
-        new = stored(confirmed(stored(pairs.distinct()), sets, percent))
+        pairs = stored(pairs.select("a", "b").distinct())
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        new = stored(confirmed(pairs, full_sets(marked(texts, ends).where("marked"), words), percent))
         if not new.isEmpty():
             edges = connected_components(edges.union(new))
     return edges

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.components import connected_components
 from tidemart.llm.near_copies import confirmed, full_sets, pairs_with_leaders
 from tidemart.llm.shingles import mixed, shingle_sets
-from tidemart.llm.storage import packed, stored, unpacked
+from tidemart.llm.storage import marked, packed, stored, unpacked
 
 # Rarity is counted over all documents in this many hashed counters (2 to this power).
 COUNTER_BITS = 18
@@ -159,8 +159,8 @@ def linked_groups(docs: DataFrame, ones: DataFrame, words: int, percent: int) ->
         else:
             pairs = pairs_of_groups(rooted(members.drop("prefix")), tokens, percent)
         pairs = stored(possible_pairs(pairs, members, percent))
-        ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        new = stored(confirmed(pairs, full_sets(docs.join(ends, "id", "left_semi"), words), percent))
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        new = stored(confirmed(pairs, full_sets(marked(docs, ends).where("marked"), words), percent))
         if not new.isEmpty():
             edges = connected_components(edges.union(new))
     return edges

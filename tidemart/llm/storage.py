@@ -57,3 +57,18 @@ def unpacked(df: DataFrame, columns: list[str], *added: str) -> DataFrame:
     taken = {a.lower() for a in added}
     return df.select(*[F.col("row").getField(c).alias(c) for c in columns if c.lower() not in taken],
                      *added)
+
+
+def marked(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``marked``: whether the row's ``id`` (long) is among ``ids``.
+
+    The ids travel as bitmaps, 32,768 to a row of 4 KB.  While those are small, Spark
+    sends them to every executor, and the rows of ``df`` stay where they are.
+    """
+    maps = stored(ids.where("id IS NOT NULL").groupBy(F.bitmap_bucket_number("id").alias("_block"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("_bits")))
+    place = "cast(bitmap_bit_position(id) as int)"
+    byte = f"cast(conv(hex(substring(_bits, {place} div 8 + 1, 1)), 16, 10) as int)"
+    hit = F.coalesce(F.expr(f"getbit({byte}, {place} % 8) = 1"), F.lit(False))
+    return (df.join(maps, F.bitmap_bucket_number("id") == F.col("_block"), "left")
+            .withColumn("marked", hit).drop("_block", "_bits"))
