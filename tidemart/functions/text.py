@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType
 
 # One Han character, or a run of letters and decimal digits that are not Han.
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
+# The same, with neighbouring Han characters together.
+RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
 
 @F.pandas_udf(StringType())
@@ -30,3 +32,8 @@ def nfkc_lower(phrases: pd.Series) -> pd.Series:
 def tokens(phrase: Column) -> Column:
     """array<string> of the phrase's tokens, in order."""
     return F.regexp_extract_all(nfkc_lower(phrase), F.lit(TOKEN_PATTERN), F.lit(0))
+
+
+def runs(text: Column) -> Column:
+    """array<string> of the text's runs of Han characters and of other letters and digits, in order."""
+    return F.regexp_extract_all(nfkc_lower(text), F.lit(RUN_PATTERN), F.lit(0))

@@ -10,7 +10,9 @@ from tidemart.operators import clickstream as C
 from tidemart.operators import reports as R
 from tidemart.operators import search as Q
 from tidemart.operators import stats as S
+from tidemart.operators import words as W
 from tidemart.plans.clicks import ClickFlow
+from tidemart.sources.tables import DIM_SKU, read_table
 
 SEARCH_WEIGHT = 10  # score weight of a keyword that comes from a search
 
@@ -49,3 +51,9 @@ def running_sku_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each token of the comma-separated SKU lists of pages."""
     pages = C.page_rows(ClickFlow(spark, base_dir).valid)
     return Q.running_token_count(Q.sku_list_tokens(pages)).select("token", "ct")
+
+
+def search_supply_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keywords of searches, with product words kept whole: how often they are searched and how many products have them."""
+    products = read_table(spark, base_dir, DIM_SKU).select("id", F.concat_ws("\n", "sku_name", "sku_desc").alias("text"))
+    return W.supply_gap(_searches(spark, base_dir), products)

@@ -10,12 +10,13 @@ from tidemart.functions.lineage import materialize
 from tidemart.functions.time import local_hour
 from tidemart.operators import clickstream as C
 from tidemart.operators import distinct as D
+from tidemart.operators import identities as I
 from tidemart.operators import reports as R
 from tidemart.operators import stats as S
 from tidemart.operators import visits as V
 from tidemart.plans.clicks import ClickFlow
 from tidemart.plans.common import log_lines
-from tidemart.sources.logs import page_records
+from tidemart.sources.logs import page_records, valid_records
 
 VISITOR_COLUMNS = ["stt", "edt", "dt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_ct", "sv_ct",
                    "uj_ct", "dur_sum", "ts"]
@@ -145,3 +146,8 @@ def active_devices_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
     ago = F.datediff("of", "dt")
     counts = D.distinct_over(reach, ["of", "ch"], active_1d=ago < 1, active_7d=ago < 7, active_30d=ago < 30)
     return counts.withColumnRenamed("of", "dt")
+
+
+def visitor_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices and accounts united into the persons that used them together."""
+    return I.identities(valid_records(log_lines(spark, base_dir)))
