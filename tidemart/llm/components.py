@@ -1,38 +1,13 @@
-"""Connected components of an edge table, in Spark jobs over the edges alone."""
+"""Connected components whose steps are kept like the other tables of this package."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tidemart.functions import components
 from tidemart.llm.storage import stored
 
 
-def _stars(edges: DataFrame, large: bool) -> DataFrame:
-    """Tie each node's larger neighbours (or, else, itself and its smaller ones) to the least of them all."""
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    if not large:
-        both = both.where(F.col("b") < F.col("a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    tied = both.join(least, "a")
-    if large:
-        tied = tied.where(F.col("b") > F.col("a")).select("b", "m")
-    else:
-        tied = tied.select("b", "m").union(least.select(F.col("a").alias("b"), "m"))
-    return tied.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``a``, ``b`` for every node ``a`` that is not the least of its component ``b``.
-
-    ``edges`` has ``a`` and ``b`` (long); direction, repeats and loops don't matter.
-    Large and small stars alternate until nothing changes, which takes about as many
-    turns as the logarithm of the number of nodes.
-    """
-    state = None
-    while True:
-        edges = stored(_stars(_stars(edges, large=True), large=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges
-        state = now
+    """``a``, ``b`` for every node ``a`` that is not the least of its component ``b``."""
+    return components.connected_components(edges, stored)
