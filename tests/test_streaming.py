@@ -132,6 +132,25 @@ def test_current_state_stream_equals_batch(spark, tmp_path):
     assert rows(got, got.columns) == rows(want, want.columns)
 
 
+def test_order_lifecycle_stream_equals_batch_across_restart(spark, tmp_path):
+    from tidemart.plans import orders as PO
+    base = data_dir("sf0.001")
+    staged, topic = str(tmp_path / "staged"), str(tmp_path / "topic")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    cut(f"{base}/db_change_log.parquet", staged, 3)
+    os.makedirs(topic)
+    # The last file repeats the first one: all its changes are delivered twice.
+    for arriving in ([0], [1, 2, 3]):
+        for i in arriving:
+            shutil.copy(f"{staged}/part-{i % 3:03d}.parquet", f"{topic}/{i}.parquet")
+            os.utime(f"{topic}/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        q = J.start_order_lifecycle(SRC.file_topic(spark, topic, SRC.CHANGE_TOPIC_SCHEMA, 1), out, ckpt)
+        q.processAllAvailable()
+        q.stop()
+    want = PO.order_lifecycle(spark, base)
+    assert rows(J.read_order_lifecycle(spark, out), want.columns) == rows(want, want.columns)
+
+
 def search_line(seq, mid, ts, phrase):
     rec = {"common": {"mid": mid}, "ts": ts,
            "page": {"page_id": "good_list", "last_page_id": "home", "item": phrase, "item_type": "keyword"}}

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.operators import lifecycle as L
 from tidemart.operators import orders as O
 from tidemart.operators import visits as V
 from tidemart.plans.common import OrderFlow, changes, log_lines
@@ -127,3 +128,8 @@ def order_visit_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     credit sales to channels."""
     orders = O.orders(changes(spark, base_dir)).select("order_id", "user_id", "total_amount", "create_time")
     return V.last_visit_before(orders, page_records(log_lines(spark, base_dir)))
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order with the time of each milestone and the sum refunded."""
+    return L.order_lifecycle(L.order_events(changes(spark, base_dir)))

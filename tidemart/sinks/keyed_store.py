@@ -12,10 +12,11 @@ Folders of replaced buckets stay, for readers that still use them.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 64
@@ -63,12 +64,24 @@ def _with_specs(tables: dict[str, dict], specs: DataFrame) -> dict[str, dict]:
     return tables
 
 
-def merge(changes: DataFrame, path: str, version: int, specs: DataFrame | None = None, buckets: int = BUCKETS) -> None:
+def _latest(rows: DataFrame) -> DataFrame:
+    """The row with the largest ``seq`` of each key."""
+    return (rows.groupBy("sink_table", "pk").agg(F.max_by(F.struct("seq", "deleted", "data"), "seq").alias("r"))
+            .select("sink_table", "pk", "r.*"))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("sink_table", "pk"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def merge(changes: DataFrame, path: str, version: int, specs: DataFrame | None = None, buckets: int = BUCKETS,
+          combine: Callable[[DataFrame], DataFrame] = _latest) -> None:
     """Merge ``changes`` (``sink_table``, ``pk``, ``seq``, ``data`` and, if any are deletes, ``deleted``) into the store.
 
     Of all changes to a key, those of earlier merges included, the one with the largest ``seq`` replaces the
     row or removes it.  ``version`` has to rise from merge to merge.  ``specs`` (``sink_table``, ``column_name``,
     ``is_pk``, ``sink_extend``) creates tables and adds columns; none are ever dropped.  ``buckets`` counts for a new store only.
+    ``combine`` makes one row per key out of several in another way; it is also given rows that it made before.
     """
     spark = changes.sparkSession
     now = published(spark, path) or Published(-1, buckets, {}, {})
@@ -76,16 +89,14 @@ def merge(changes: DataFrame, path: str, version: int, specs: DataFrame | None =
         return
     if "deleted" not in changes.columns:
         changes = changes.withColumn("deleted", F.lit(False))
-    row = F.struct("seq", "deleted", "data")
-    latest = lambda df: (df.groupBy("sink_table", "pk").agg(F.max_by(row, "seq").alias("r")).select("sink_table", "pk", "r.*"))
-    bucket = F.pmod(F.xxhash64("sink_table", "pk"), F.lit(now.buckets)).cast("int").alias("bucket")
-    changes = latest(changes.where("sink_table IS NOT NULL AND pk IS NOT NULL")).persist()
+    bucket = _bucket(now.buckets)
+    changes = combine(changes.where("sink_table IS NOT NULL AND pk IS NOT NULL")).persist()
     try:
         touched = [r.bucket for r in changes.select(bucket).distinct().collect()]
         if touched:
             before = _rows(spark, path, {b: v for b, v in now.versions.items() if b in touched})
             # A file per bucket and task of the shuffle that merges its keys.
-            (latest(before.unionByName(changes.select(before.columns))).select("*", bucket).repartition("bucket")
+            (combine(before.unionByName(changes.select(before.columns))).select("*", bucket).repartition("bucket")
              .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/rows/version={version}"))
     finally:
         changes.unpersist()
@@ -95,6 +106,16 @@ def merge(changes: DataFrame, path: str, version: int, specs: DataFrame | None =
      .write.mode("overwrite").text(f"{path}/published/version={version}"))
 
 
+def without_stored(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` whose ``sink_table`` and ``pk`` the store doesn't have; only buckets that may hold them are read."""
+    now = published(rows.sparkSession, path)
+    if now is None:
+        return rows
+    touched = {r.bucket for r in rows.select(_bucket(now.buckets)).distinct().collect()}
+    there = _rows(rows.sparkSession, path, {b: v for b, v in now.versions.items() if b in touched})
+    return rows.join(there.where("NOT deleted").select("sink_table", "pk"), ["sink_table", "pk"], "left_anti")
+
+
 def current_rows(spark: SparkSession, path: str) -> DataFrame:
     """``sink_table``, ``pk``, ``seq`` and ``data`` of every row of every table."""
     now = published(spark, path)

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.time import local_date
 from tidemart.operators import cdc as X
 from tidemart.operators import clickstream as C
+from tidemart.operators import lifecycle as L
 from tidemart.operators import search as Q
 from tidemart.operators import stats as S
-from tidemart.sinks.keyed_store import current_rows, merge
+from tidemart.sinks.keyed_store import current_rows, merge, without_stored
 from tidemart.sources.changes import normalize_changes
 from tidemart.sources.logs import parse_log_lines
 
@@ -172,3 +173,26 @@ def start_current_state(changes: DataFrame, out: str, checkpoint: str) -> Stream
     def write(batch: DataFrame, batch_id: int) -> None:
         merge(X.keyed_changes(normalize_changes(batch)), out, batch_id)
     return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
+
+def start_order_lifecycle(changes: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep one row per order under ``out``, updated when one of its milestones arrives, however late."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = L.order_events(normalize_changes(batch)).persist()
+        try:
+            # Events of earlier batches count no more.  They are noted last: a batch that stops in
+            # between finds its events new again, and its orders merged already.
+            keyed = events.withColumns({"sink_table": F.col("kind"), "pk": F.col("id").cast("string")})
+            states = F.col("kind").isin(*L.STATES)
+            new = without_stored(keyed.where(~states), f"{out}/events").select(events.columns)
+            merge(L.as_stored(new.union(events.where(states))), f"{out}/orders", batch_id, combine=L.combined)
+            noted = keyed.where(~states).select("sink_table", "pk", "seq", F.create_map().cast("map<string,string>").alias("data"))
+            merge(noted, f"{out}/events", batch_id)
+        finally:
+            events.unpersist()
+    return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
+
+def read_order_lifecycle(spark: SparkSession, out: str) -> DataFrame:
+    """The orders placed so far with their milestones."""
+    return L.from_stored(current_rows(spark, f"{out}/orders"))
