@@ -2,15 +2,18 @@
 search tokens and keyword counts, approximate counts against exact ones, and
 change capture by round trip."""
 
+import datetime as dt
 import json
 import unicodedata
 from collections import Counter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from support import data_dir
 from tidemart.functions.images import text
+from tidemart.operators import clickstream as C
 from tidemart.operators.cdc import dimension_history
 from tidemart.plans import capture, cdc, search, sales, visitors
 from tidemart.plans.clicks import ClickFlow
@@ -33,7 +36,6 @@ def test_keyword_tokens_and_top_keywords_match_python(spark):
     want = sorted((seq, i + 1, t) for seq, _, p in s for i, t in enumerate(py_tokens(p)))
     got = sorted((r.seq, r.pos, r.keyword) for r in search.keyword_tokens(spark, base).collect())
     assert got == want
-    import datetime as dt
     per_day = Counter()
     for _, ts, p in s:
         day = (ts + dt.timedelta(hours=8)).date()
@@ -90,7 +92,6 @@ def test_change_capture_round_trip(spark):
 
 
 def test_capture_lag_matches_python(spark):
-    import datetime as dt
     base = data_dir("sf0.01")
     got = {(r.table_name, r.dt): r for r in cdc.capture_lag_by_table(spark, base).collect()}
     lags = {}
@@ -151,3 +152,35 @@ def test_device_retention_matches_python(spark):
     found = visitors.device_retention(spark, base).collect()
     assert {(r.cohort_dt, r.day_n): r.devices for r in found} == expected
     assert all(r.rate == r.devices / expected[r.cohort_dt, 0] for r in found)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keyword_popularity_matches_python(spark, scale):
+    base = data_dir(scale)
+    names = {r.id: r.sku_name for r in spark.read.parquet(f"{base}/dim_sku_info.parquet").collect()}
+    texts = []
+    for r in C.page_rows(ClickFlow(spark, base).valid).select("dt", "page_id", "item_type", "item").collect():
+        if r.item_type == "keyword":
+            texts.append((r.dt, 0, r.item))
+        elif (r.page_id, r.item_type) == ("good_detail", "sku_id") and regex.fullmatch("[0-9]+", r.item or ""):
+            texts.append((r.dt, 3, names.get(int(r.item))))
+    seen = set()
+    for r in spark.read.parquet(f"{base}/db_change_log.parquet").orderBy("seq").collect():
+        try:
+            c = json.loads(r.value)
+            place = {"order_detail": 1, "cart_info": 2}[c["tableName"]]
+            data = c["data"]
+            key = place, int(data["id"])
+        except (ValueError, KeyError, TypeError):
+            continue
+        if c["type"] == "insert" and key not in seen:
+            seen.add(key)
+            if data.get("create_time") and data.get("sku_id") is not None:
+                texts.append((dt.date.fromisoformat(data["create_time"][:10]), place, names.get(int(data["sku_id"]))))
+    want = {}
+    for day, place, t in texts:
+        for k in py_tokens(t) if t is not None else []:
+            want.setdefault((day, k), [0] * 4)[place] += 1
+    found = search.keyword_popularity(spark, base).collect()
+    assert {tuple(r) for r in found} == {(*k, *n, 10 * n[0] + 3 * n[1] + 2 * n[2] + n[3]) for k, n in want.items()}
+    assert len(found) == len(want)

@@ -6,15 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemart.functions.lineage import materialize
 from tidemart.operators import clickstream as C
 from tidemart.operators import reports as R
 from tidemart.operators import search as Q
 from tidemart.operators import stats as S
 from tidemart.operators import words as W
 from tidemart.plans.clicks import ClickFlow
+from tidemart.plans.common import changes
 from tidemart.sources.tables import DIM_SKU, read_table
 
-SEARCH_WEIGHT = 10  # score weight of a keyword that comes from a search
+SEARCH_WEIGHT = Q.KEYWORD_WEIGHTS["search"]
 
 
 def _searches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +59,9 @@ def search_supply_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keywords of searches, with product words kept whole: how often they are searched and how many products have them."""
     products = read_table(spark, base_dir, DIM_SKU).select("id", F.concat_ws("\n", "sku_name", "sku_desc").alias("text"))
     return W.supply_gap(_searches(spark, base_dir), products)
+
+
+def keyword_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily popularity of keywords in searches and in the names of products opened, put in carts and ordered."""
+    texts = materialize(Q.texts_of_pages(C.page_rows(ClickFlow(spark, base_dir).valid)), "page_texts")
+    return Q.keyword_popularity(texts, Q.products_of_changes(changes(spark, base_dir)), read_table(spark, base_dir, DIM_SKU))
