@@ -6,7 +6,11 @@ All devices, users, times and orders are made up for the tests.
 import datetime as dt
 import random
 
+from support import data_dir
 from tidemart.operators import visits as V
+from tidemart.plans import visitors
+from tidemart.plans.common import log_lines
+from tidemart.sources.logs import page_records
 
 PAGES = "mid string, ts_ms bigint, seq bigint, is_entry boolean, page_id string, during_time bigint, ch string, uid string"
 
@@ -53,3 +57,44 @@ def test_last_visit_equals_plain_python(spark):
     table = spark.createDataFrame(orders, "order_id bigint, user_id bigint, create_time timestamp")
     got = V.last_visit_before(table, spark.createDataFrame(rows, PAGES).repartition(7), slice_ms=3000).collect()
     assert {r.order_id: (r.visit_seq, r.mid, r.ch) for r in got} == want and len(got) == len(orders)
+
+
+def plain_clicks(pages):
+    """``pages``: mid, ts_ms, seq, dt, page_id, last_page_id, item_type, item, displays."""
+    lines, want = {}, {}
+    for r in pages:
+        lines.setdefault(r[0], []).append(r)
+    for line in lines.values():
+        line.sort(key=lambda r: r[1:3])
+        for r, after in zip(line, [*line[1:], None]):
+            for display_type, item, item_type, _, pos_id in r[8] or []:
+                if item_type != "sku_id" or item is None:
+                    continue
+                hit = after is not None and r[4] is not None and tuple(after[4:8]) == ("good_detail", r[4], "sku_id", item)
+                n = want.setdefault((r[3], display_type, pos_id), [0, 0])
+                n[0] += 1
+                n[1] += hit
+    return {(*k, n, hits, hits / n) for k, (n, hits) in want.items()}
+
+
+CLICK_PAGES = ("mid string, ts_ms bigint, seq bigint, dt date, page_id string, last_page_id string, item_type string, item string, "
+               "displays array<struct<display_type:string,item:string,item_type:string,order:int,pos_id:int>>")
+
+
+def test_clicks_on_displays_equal_plain_python(spark):
+    rng = random.Random(8)
+    shown = lambda: (rng.choice(["query", None]), rng.choice(["1", "2", None]), rng.choice(["sku_id", "sku_id", "activity_id"]), 1, rng.choice([1, 2, None]))
+    rows = [(rng.choice("aaab"), rng.randrange(300) * 500, seq, dt.date(2026, 3, rng.choice([2, 3])), rng.choice(["home", "good_detail", None]),
+             rng.choice(["home", "good_detail", None]), "sku_id", rng.choice(["1", "2", None]),
+             rng.choice([None, [], [shown() for _ in range(3)]])) for seq in range(1500)]
+    found = V.display_clicks(spark.createDataFrame(rows, CLICK_PAGES), slice_ms=2000).collect()
+    assert {tuple(r) for r in found} == plain_clicks(rows) and any(r.clicks for r in found)
+    assert V.display_clicks(spark.createDataFrame([], CLICK_PAGES)).count() == 0
+
+
+def test_clicks_on_displays_over_stored_tables(spark):
+    for scale in ("sf0.01", "odd"):
+        pages = page_records(log_lines(spark, data_dir(scale))).select(
+            "mid", "ts_ms", "seq", "dt", "page_id", "last_page_id", "item_type", "item", "displays").collect()
+        found = visitors.display_click_through(spark, data_dir(scale)).collect()
+        assert {tuple(r) for r in found} == plain_clicks(pages) and found

@@ -67,3 +67,25 @@ def last_visit_before(orders: DataFrame, pages: DataFrame, slice_ms: int = DEVIC
              .join(carried, ["_user", "_slice"]).select("_order", F.coalesce("_last", "_carried").alias("v")))
     out = found.unionByName(orders.where(~placed).select(F.struct(*orders.columns).alias("_order")), allowMissingColumns=True)
     return out.select("_order.*", "v.visit_seq", F.timestamp_millis("v.ts_ms").alias("visit_ts"), "v.mid", "v.ch")
+
+
+def display_clicks(pages: DataFrame, slice_ms: int = DEVICE_SLICE_MS) -> DataFrame:
+    """How often products shown on a page are opened on the device's next page, by (ts, seq), however much later.
+
+    One row per day of the showing page, ``display_type`` and ``pos_id``, null ones included.  The last page of a
+    slice of the device's time line is followed by the first page of the next slice that has any.
+    """
+    shown = F.filter("displays", lambda d: (d["item_type"] == "sku_id") & d["item"].isNotNull())
+    opened = F.when((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"), F.col("item"))
+    page = F.struct(opened.alias("item"), F.col("last_page_id").alias("source"))
+    p = pages.select("mid", "ts_ms", "seq", "dt", "page_id", shown.alias("_shown"), page.alias("_page"),
+                     F.floor(F.col("ts_ms") / F.lit(slice_ms)).alias("_slice"))
+    follow = (p.groupBy("mid", "_slice").agg(F.min_by("_page", F.struct("ts_ms", "seq")).alias("_first"))
+              .select("mid", "_slice", F.lead("_first").over(Window.partitionBy("mid").orderBy("_slice")).alias("_follow")))
+    after = F.lead("_page").over(Window.partitionBy("mid", "_slice").orderBy("ts_ms", "seq"))
+    shows = (p.withColumn("_after", after).where(F.size("_shown") > 0).join(follow, ["mid", "_slice"])
+             .select("dt", "page_id", F.coalesce("_after", "_follow").alias("_next"), F.explode("_shown").alias("d")))
+    clicked = (F.col("_next.item") == F.col("d.item")) & (F.col("_next.source") == F.col("page_id"))
+    return (shows.groupBy("dt", "d.display_type", "d.pos_id")
+            .agg(F.count("*").alias("impressions"), F.count_if(clicked).alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("impressions")))

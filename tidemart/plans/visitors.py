@@ -151,3 +151,8 @@ def active_devices_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
 def visitor_identities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices and accounts united into the persons that used them together."""
     return I.identities(valid_records(log_lines(spark, base_dir)))
+
+
+def display_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, kind of display and position: how many products were shown and opened next."""
+    return V.display_clicks(page_records(log_lines(spark, base_dir)))
