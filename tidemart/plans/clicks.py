@@ -3,6 +3,8 @@ new-visitor repair, unique visits, bounces and late rows."""
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ UV_FIELDS = ["page_id", "uid", "ar", "ch", "vc", "is_new", "ts", "is_entry", "du
 class ClickFlow:
     """Parsed log lines of one log topic and the per-device derivations.
 
-    ``repaired`` - the valid records with the repaired new-visitor flag - is
-    materialised once, because visit, bounce and summary jobs read it in
-    several branches.  ``with_displays=False`` leaves the impression arrays
-    out of it for jobs that never read them.
+    ``records`` - the valid records - are materialised once, as parsing a line
+    costs far more than reading its record back.  So is ``repaired``, the records
+    with the repaired new-visitor flag, because visit, bounce and summary jobs read
+    it in several branches.  ``with_displays=False`` leaves the impression arrays
+    out of both for jobs that never read them.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, with_displays: bool = True):
@@ -30,14 +33,27 @@ class ClickFlow:
         self.parsed = parse_log_lines(self.lines)
         self.valid = self.parsed.where(F.col("valid"))
         self._records: DataFrame | None = None
+        self._repaired: DataFrame | None = None
 
     @property
-    def repaired(self) -> DataFrame:
+    def records(self) -> DataFrame:
         if self._records is None:
             drop = ["line"] if self.with_displays else ["line", "displays"]
-            self._records = materialize(C.repair_new_flag(self.valid.drop(*drop)), "log_records")
+            self._records = materialize(self.valid.drop(*drop), "log_records")
         return self._records
 
+    @property
+    def repaired(self) -> DataFrame:
+        if self._repaired is None:
+            self._repaired = materialize(C.repair_new_flag(self.records), "repaired_records")
+        return self._repaired
+
+    def without_displays(self) -> ClickFlow:
+        """The same stored records for jobs that never read the impressions."""
+        flow = copy(self)
+        flow.with_displays, flow._records, flow._repaired = False, self.records.drop("displays"), None
+        return flow
+
     @property
     def pages(self) -> DataFrame:
         """Page records with the repaired new-visitor flag."""

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.lineage import stage_folder
 from tidemart.functions.time import local_hour, offset_ms
+from tidemart.operators import clickstream as C
 from tidemart.operators import reports as R
+from tidemart.operators import search as Q
 from tidemart.operators.stats import VISITOR_MEASURES
 from tidemart.plans import products, sales, search, visitors
+from tidemart.plans.clicks import ClickFlow
+from tidemart.plans.common import OrderFlow
 from tidemart.sinks.tables import replace_days
 
-SUMMARIES = {"visitor_stats": visitors.visitor_stats, "product_stats": products.product_stats,
-             "province_stats": sales.province_stats, "keyword_stats": search.keyword_stats}
 VALUE = "decimal(20,2)"
 # What a keyword counts by where it comes from; others count nothing.
 KEYWORD_WEIGHTS = {"SEARCH": 10, "ORDER": 3, "CART": 2, "CLICK": 1}
@@ -32,9 +34,18 @@ def today() -> datetime.date:
 
 
 def store_summaries(spark: SparkSession, base_dir: str, root: str) -> None:
-    """Write the summary tables of all days of the topics under ``base_dir``; other stored days stay."""
-    for name, job in SUMMARIES.items():
-        replace_days(job(spark, base_dir), f"{root}/{name}")
+    """Write the summary tables of all days of the topics under ``base_dir``; other stored days stay.
+
+    Both topics are parsed once for all four tables.
+    """
+    clicks, orders = ClickFlow(spark, base_dir), OrderFlow(spark, base_dir)
+    pages = C.page_rows(clicks.records)
+    summaries = {"visitor_stats": visitors.visitor_summary(clicks.without_displays()),
+                 "product_stats": products.product_summary(orders, pages),
+                 "province_stats": sales.province_summary(orders),
+                 "keyword_stats": search.keyword_summary(Q.search_phrases(pages))}
+    for name, rows in summaries.items():
+        replace_days(rows, f"{root}/{name}")
 
 
 def summary(spark: SparkSession, root: str, name: str, day: datetime.date | None) -> DataFrame:

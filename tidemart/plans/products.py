@@ -35,10 +35,10 @@ def _with_names(df: DataFrame, f: OrderFlow) -> DataFrame:
     return O.lookup(out, "category3_id", f.dim(T.DIM_CATEGORY3), {"name": "category3_name"})
 
 
-def _product_stats(spark: SparkSession, base_dir: str, arrival: bool, width: str = "10 seconds") -> DataFrame:
-    f = OrderFlow(spark, base_dir)
+def product_summary(f: OrderFlow, pages: DataFrame, arrival: bool = False, width: str = "10 seconds") -> DataFrame:
+    """:func:`product_stats` of a change log and pages that are parsed already."""
     joined = f.joined
-    streams = (P.engagement_streams(_pages(spark, base_dir), f.changes, arrival)
+    streams = (P.engagement_streams(pages, f.changes, arrival)
                + P.sales_streams(joined, O.pair_payments(f.payments, joined), O.refunds(f.changes),
                                  arrival=arrival))
     g = P.product_totals(streams, lambda: tumbling(F.col("t"), width), "w",
@@ -49,13 +49,13 @@ def _product_stats(spark: SparkSession, base_dir: str, arrival: bool, width: str
 def product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 10-second window (event time) and SKU: impressions, clicks,
     favourites, carts, orders, payments, refunds and comments, with names."""
-    return _product_stats(spark, base_dir, arrival=False)
+    return product_summary(OrderFlow(spark, base_dir), _pages(spark, base_dir))
 
 
 def product_stats_processing_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product statistics windowed by arrival time - log receipt and change
     capture - instead of event time."""
-    return _product_stats(spark, base_dir, arrival=True)
+    return product_summary(OrderFlow(spark, base_dir), _pages(spark, base_dir), arrival=True)
 
 
 def product_stats_whole_order_amount(spark: SparkSession, base_dir: str) -> DataFrame:

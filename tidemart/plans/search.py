@@ -33,10 +33,15 @@ def keyword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.keyword_tokens(_searches(spark, base_dir)).select("seq", "pos", "keyword")
 
 
+def keyword_summary(searches: DataFrame) -> DataFrame:
+    """:func:`keyword_stats` of search phrases."""
+    t = Q.keyword_tokens(searches)
+    return S.keyword_window_stats(t).select("stt", "edt", "dt", "keyword", "ct", "source", "ts")
+
+
 def keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 10-second window and keyword: how often it was searched."""
-    t = Q.keyword_tokens(_searches(spark, base_dir))
-    return S.keyword_window_stats(t).select("stt", "edt", "dt", "keyword", "ct", "source", "ts")
+    return keyword_summary(_searches(spark, base_dir))
 
 
 def top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ VISITOR_COLUMNS = ["stt", "edt", "dt", "vc", "ch", "ar", "is_new", "uv_ct", "pv_
                    "uj_ct", "dur_sum", "ts"]
 
 
-def _visitor_stats(spark: SparkSession, base_dir: str, width: str) -> DataFrame:
-    flow = ClickFlow(spark, base_dir, with_displays=False)
+def visitor_summary(flow: ClickFlow, width: str = "10 seconds") -> DataFrame:
+    """:func:`visitor_stats` of a log that is parsed already."""
     pages = flow.pages
     g = S.visitor_window_stats(pages, flow.unique_visits(pages), flow.bounces(pages), width)
     return g.select(*VISITOR_COLUMNS)
@@ -32,7 +32,7 @@ def _visitor_stats(spark: SparkSession, base_dir: str, width: str) -> DataFrame:
 def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 10-second window and (version, channel, area, new flag): unique
     visitors, page views, sessions, bounces and total duration."""
-    return _visitor_stats(spark, base_dir, "10 seconds")
+    return visitor_summary(ClickFlow(spark, base_dir, with_displays=False))
 
 
 def visitor_stats_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visitor_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The visitor summary over one-hour windows, for sparse traffic."""
-    return _visitor_stats(spark, base_dir, "1 hour")
+    return visitor_summary(ClickFlow(spark, base_dir, with_displays=False), "1 hour")
 
 
 def _daily_totals(flow: ClickFlow, keys: list, names: list[str]) -> DataFrame:
