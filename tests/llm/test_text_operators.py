@@ -80,6 +80,22 @@ def test_lines_equal_brute_force(docs, texts):
     assert expected == {r.doc_id: r.text or "" for r in lines.remove_repeated_lines(docs).collect()}
 
 
+def test_shingles_of_lines_travel_without_the_line(docs, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return stored(df)
+
+    stored = lines.stored
+    monkeypatch.setattr(lines, "stored", noted)
+    lines.remove_repeated_lines(docs).count()
+    # Every line has several rare shingles and most of those occur once: they are most of what is shuffled.
+    exploded = [p for p in plans if "posexplode" in p]
+    sent = [x for p in exploded for x in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(token", p)]
+    assert [re.sub(r"#\d+L?", "", x) for x in sent] == ["n, pos, token"]
+
+
 def test_repeated_rows_make_no_links(spark):
     numbers = lambda start, n: " ".join(str(i) for i in range(start, start + n))
     # The two texts share their first 40 words, too few to be similar.

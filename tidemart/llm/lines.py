@@ -110,21 +110,21 @@ def _fits(a: str, b: str, percent: int) -> Column:
 
 def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     """``id``, ``line`` of all lines of ``docs`` (``id``, ``text``) with a similar earlier line."""
-    lines = stored(line_prefixes(docs, shingle_counts(docs), percent))
-    place = F.struct("id", "line")
-    first = lines.groupBy("whole", "size").agg(F.min(place).alias("first"))
-    equal = (lines.join(first, ["whole", "size"]).where(place > F.col("first")).select("id", "line"))
+    lines = stored(line_prefixes(docs, shingle_counts(docs), percent).withColumn("n", F.monotonically_increasing_id()))
+    first = lines.groupBy("whole", "size").agg(F.min(F.struct("id", "line", "n")).alias("first"))
+    equal = (lines.join(first, ["whole", "size"])
+             .where(F.struct("id", "line") > F.struct("first.id", "first.line")).select("id", "line"))
 
     # Lines without a prefix have met all that they resemble.
     lines = lines.where(F.size("prefix") > 0)
-    ones = lines.join(first.select("first.*"), ["id", "line"], "left_semi")
-    tokens = ones.select("id", "line", "size", F.posexplode("prefix").alias("pos", "token"))
+    ones = lines.join(first.select("first.n"), "n", "left_semi")
     group = Window.partitionBy("token")
-    several = tokens.withColumn("n", F.count("*").over(group)).where("n > 1").drop("n")
-    # Bitmaps join late, as most tokens occur once.
+    # Most tokens occur once, so they travel with a line's number alone; the rest of the line joins those that stay.
+    several = stored(ones.select("n", F.posexplode("prefix").alias("pos", "token"))
+                     .withColumn("lines", F.count("*").over(group)).where("lines > 1"))
     here = F.struct("id", "line", "size", "pos", "low", "high")
-    shared = stored(several.join(lines.select("id", "line", "low", "high"), ["id", "line"])
-                    .select("token", here.alias("it"), F.min(here).over(group).alias("lead")))
+    shared = stored(several.join(lines.select("n", "id", "line", "size", "low", "high"), "n")
+                    .select("token", "lines", here.alias("it"), F.min(here).over(group).alias("lead")))
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select(F.struct("it.id", "it.line").alias("a"), F.struct("by.id", "by.line").alias("b"))
@@ -139,8 +139,10 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     # Most repeats are near the first line that has the shingle; the others meet all earlier ones.
     earlier = F.struct("by.id", "by.line") < F.struct("it.id", "it.line")
     near = similar(shared.withColumnRenamed("lead", "by").where(earlier & _fits("it", "by", percent)))
-    left = shared.join(near, F.struct("it.id", "it.line") == F.col("a"), "left_anti")
-    rest = (left.join(shared.select("token", F.col("it").alias("by")), "token")
+    # Where only two lines have a shingle, the later one has met the first.
+    more = shared.where("lines > 2")
+    left = more.join(near, F.struct("it.id", "it.line") == F.col("a"), "left_anti")
+    rest = (left.join(more.select("token", F.col("it").alias("by")), "token")
             .where(earlier & (F.col("by") != F.col("lead")) & _fits("it", "by", percent)))
     return equal.union(near.union(similar(rest)).select("a.*")).distinct()
 
