@@ -96,6 +96,27 @@ def test_shingles_of_lines_travel_without_the_line(docs, monkeypatch):
     assert [re.sub(r"#\d+L?", "", x) for x in sent] == ["n, pos, token"]
 
 
+def test_only_texts_that_lose_rare_lines_are_shuffled(spark, monkeypatch):
+    sent, marked = [], lines.marked
+
+    def noted(df, ids, *name):
+        if "row" in df.columns and not name:
+            sent.extend(r.id for r in ids.select("id").collect())
+        return marked(df, ids, *name)
+
+    monkeypatch.setattr(lines, "marked", noted)
+    monkeypatch.setattr(lines, "COMMON", 1, raising=False)
+    # Invented texts: a line that all have in other letters, a copy of a text, a line that comes twice, a repeated id.
+    rows = [(1, "All rights reserved\nfirst"), (2, "second\n\nALL rights reserved"), (3, "second\n\nall rights reserved"),
+            (4, "all rights  reserved\nfourth\nall rights reserved"), (5, "fifth\nfirst"), (6, "sixth"), (7, "all rights reserved\n7"),
+            (7, "8\n9"), (None, "first"), (8, None)]
+    done = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text, r.n_removed) for r in done), key=repr) == sorted([
+        (1, "All rights reserved\nfirst", 0), (2, "second\n", 1), (3, "", 2), (4, "fourth", 2), (5, "fifth", 1), (6, "sixth", 0),
+        (7, "7", 1), (7, "9", 1), (None, "first", 0), (8, None, 0)], key=repr)
+    assert sorted(sent) == [5, 7]
+
+
 def test_repeated_rows_make_no_links(spark):
     numbers = lambda start, n: " ".join(str(i) for i in range(start, start + n))
     # The two texts share their first 40 words, too few to be similar.

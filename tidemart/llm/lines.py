@@ -24,6 +24,10 @@ WORDS = 5
 PERCENT = 80
 # Rarity is counted over all documents in this many hashed counters.
 COUNTERS = 1 << 16
+# Every executor knows this many of the lines that repeat most often.
+COMMON = 10_000
+# The numbers of a text's lines that are not blank.
+WORDY_LINES = r"""filter(transform(split(text, '\n'), (x, i) -> if(x rlike '[^\\x20\\x09-\\x0D]', i, -1)), i -> i >= 0)"""
 
 
 def _line_shingles(texts: pa.Array):
@@ -43,6 +47,19 @@ def _line_shingles(texts: pa.Array):
         yield first + doc, number, found, line
 
 
+def _distinct(line: np.ndarray, found: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where each line's distinct shingles are, line by line and sorted by ``rank``."""
+    order = np.lexsort((rank, line))
+    line, found = line[order], found[order]
+    return order[np.r_[True, (line[1:] != line[:-1]) | (found[1:] != found[:-1])][:len(line)]]
+
+
+def _set_hashes(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line's distinct shingles begin, and a hash of its whole set."""
+    begin = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+    return begin, np.add.reduceat(mixed(found), begin)
+
+
 def shingle_counts(docs: DataFrame) -> np.ndarray:
     """How many shingles of all lines fall to each counter."""
 
@@ -73,15 +90,12 @@ def line_prefixes(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFram
         for batch in batches:
             for doc, number, found, line in _line_shingles(batch.column("text")):
                 token = rank[(found % np.uint64(COUNTERS)).astype(np.int64)] | (found >> np.uint64(17))
-                order = np.lexsort((token, line))
-                token, line, found = token[order], line[order], found[order]
-                new = np.r_[True, (line[1:] != line[:-1]) | (found[1:] != found[:-1])][:len(line)]
+                new = _distinct(line, found, token)
                 token, line, found = token[new], line[new], found[new]
                 if not len(line):
                     continue
-                begin = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+                begin, whole = _set_hashes(line, found)
                 size = np.diff(np.r_[begin, len(line)])
-                whole = np.add.reduceat(mixed(found), begin)
                 flip, upper = np.uint64(1) << (found & np.uint64(63)), (found & np.uint64(64)) > 0
                 low, high = (np.bitwise_xor.reduceat(np.where(half, flip, np.uint64(0)), begin) for half in (~upper, upper))
                 prefix = np.where(100 * size < percent * (size + 1), 0, size - -(-size * percent // 100) + 1)
@@ -109,11 +123,15 @@ def _fits(a: str, b: str, percent: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``line`` of all lines of ``docs`` (``id``, ``text``) with a similar earlier line."""
+    """``id``, ``line`` of all lines of ``docs`` (``id``, ``text``) with a similar earlier line.
+
+    If an earlier line has the same shingles, ``whole`` is their hash and ``first`` the first such line.
+    """
     lines = stored(line_prefixes(docs, shingle_counts(docs), percent).withColumn("n", F.monotonically_increasing_id()))
     first = lines.groupBy("whole", "size").agg(F.min(F.struct("id", "line", "n")).alias("first"))
     equal = (lines.join(first, ["whole", "size"])
-             .where(F.struct("id", "line") > F.struct("first.id", "first.line")).select("id", "line"))
+             .where(F.struct("id", "line") > F.struct("first.id", "first.line"))
+             .select("id", "line", "whole", F.struct("first.id", "first.line").alias("first")))
 
     # Lines without a prefix have met all that they resemble.
     lines = lines.where(F.size("prefix") > 0)
@@ -144,7 +162,46 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     left = more.join(near, F.struct("it.id", "it.line") == F.col("a"), "left_anti")
     rest = (left.join(more.select("token", F.col("it").alias("by")), "token")
             .where(earlier & (F.col("by") != F.col("lead")) & _fits("it", "by", percent)))
-    return equal.union(near.union(similar(rest)).select("a.*")).distinct()
+    return equal.unionByName(near.union(similar(rest)).select("a.*"), allowMissingColumns=True)
+
+
+def places_by_document(repeated: DataFrame, common: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id``, its ``gone`` lines, and whether its text alone tells them.
+
+    It does if all lines that are not blank go (``all_go``), or else if all that go are ``common`` (``only_common``).
+    """
+    known = F.broadcast(common.select("whole", F.lit(True).alias("common")))
+    gone = (repeated.join(known, "whole", "left").groupBy("id")
+            .agg(F.collect_set("line").alias("gone"), F.bool_and(F.coalesce("common", F.lit(False))).alias("common")))
+    # Rows that repeat an id lose each other's lines, which their own text doesn't tell.
+    sizes = docs.groupBy("id").agg(F.count("*").alias("rows"), F.max(F.size(F.expr(WORDY_LINES))).alias("lines"))
+    every = F.size("gone") == F.col("lines")
+    return gone.join(sizes, "id").select("id", "gone", (every & (F.col("rows") == 1)).alias("all_go"),
+                                         (~every & F.col("common") & (F.col("rows") == 1)).alias("only_common"))
+
+
+def common_places(id: Column, text: Column, common: list) -> Column:
+    """The numbers of a text's lines that are ``common`` (``whole``, ``first``), without the first of each."""
+    common = sorted((r.whole, r.first.id, r.first.line) for r in common)
+    whole, first_id, first_line = np.array(common, dtype=np.int64).reshape(-1, 3).T
+
+    def run(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        ids = ids.fill_null(0).to_numpy(zero_copy_only=False)
+        rows, places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for doc, number, found, line in _line_shingles(texts):
+            new = _distinct(line, found, found)
+            line, found = line[new], found[new]
+            if len(line):
+                begin, hashes = _set_hashes(line, found)
+                doc, number, hashes = doc[line[begin]], number[line[begin]], hashes.view(np.int64)
+                at = np.minimum(np.searchsorted(whole, hashes), len(whole) - 1)
+                again = (whole[at] == hashes) & ((first_id[at] != ids[doc]) | (first_line[at] != number))
+                rows.append(doc[again])
+                places.append(number[again])
+        offsets = np.r_[0, np.cumsum(np.bincount(np.concatenate(rows), minlength=len(texts)))]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(places).astype(np.int32)))
+
+    return F.arrow_udf(run, "array<int>")(id, text)
 
 
 def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = PERCENT,
@@ -159,11 +216,19 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """
     names = carried or docs.columns
     rows = packed(docs, carried, id=F.col(id).cast("long"), text=F.col(text).cast("string"))
-    gone = stored(repeated_lines(rows.select("id", "text").where("id IS NOT NULL"), percent)
-                  .groupBy("id").agg(F.collect_set("line").alias("gone")))
-    rows = marked(rows, gone)
-    rows = (rows.where("marked").join(gone, "id", "left")
-            .unionByName(rows.where("NOT marked"), allowMissingColumns=True).drop("marked"))
+    lean = rows.select("id", "text").where("id IS NOT NULL")
+    repeated = stored(repeated_lines(lean, percent))
+    common = (repeated.where("whole IS NOT NULL").groupBy("whole").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+              .orderBy(F.desc("n"), "whole").limit(COMMON).select("whole", "first").collect())
+    known = docs.sparkSession.createDataFrame([(r.whole,) for r in common], "whole long")
+    gone = stored(places_by_document(repeated, known, lean))
+    # Most repeats are common lines or copies of whole texts: those texts stay where they are, only the others are shuffled.
+    rows = marked(rows, gone.where("NOT all_go AND NOT only_common"))
+    here = marked(marked(rows.where("NOT marked"), gone.where("all_go"), "all_go"), gone.where("only_common"), "only_common")
+    here = here.withColumn("common", common_places(F.col("id"), F.when(F.col("only_common"), F.col("text")), common))
+    here = here.withColumn("gone", F.when(F.col("all_go"), F.expr(WORDY_LINES)).when(F.col("only_common"), F.col("common")))
+    columns = ["row", "id", "text", "gone"]
+    rows = rows.where("marked").join(gone, "id", "left").select(columns).union(here.select(columns))
     done = (rows.withColumn("all", F.split("text", "\n"))
             .withColumn("n_lines", F.coalesce(F.size("all"), F.lit(0)))
             .withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
